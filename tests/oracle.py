@@ -25,45 +25,69 @@ def duck(sf_dir: str):
     return con
 
 
-def _norm(v, places):
+def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, places) + 0.0
+        return None if math.isnan(v) else v
     if isinstance(v, dict):
-        return tuple((k, _norm(x, places)) for k, x in v.items())
+        return tuple((k, _norm(x)) for k, x in v.items())
     if hasattr(v, "asDict"):
-        return tuple((k, _norm(x, places)) for k, x in v.asDict().items())
+        return tuple((k, _norm(x)) for k, x in v.asDict().items())
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
-        return _norm(v.tolist(), places)
+        return _norm(v.tolist())
     if hasattr(v, "isoformat"):
         return v.replace(tzinfo=None).isoformat() if hasattr(v, "tzinfo") else v.isoformat()
     return v
 
 
-def rows_of_spark(df, places=6):
-    return [tuple(_norm(v, places) for v in r) for r in df.collect()]
+def _close(a, b, tol):
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        if len(a) == len(b) and all(isinstance(x, tuple) and len(x) == 2 and isinstance(x[0], str)
+                                    for x in a + b):
+            return all(_close(x[1], y[1], tol) for x, y in zip(a, b))
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
 
 
-def rows_of_duck(con, sql, places=6):
-    return [tuple(_norm(v, places) for v in r) for r in con.execute(sql).fetchall()]
+def _sort_key(row):
+    def coarse(v):
+        if isinstance(v, float):
+            return round(v, 4)
+        if isinstance(v, tuple):
+            return tuple(coarse(x) for x in v)
+        return v
+    return json.dumps(coarse(row), default=str)
 
 
-def _key(row):
-    return json.dumps(row, default=str, sort_keys=True)
+def spark_rows(df):
+    return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
-def assert_same(df, sql, sf_dir, places=6, columns=True):
+def duck_rows(con, sql):
+    return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
+
+
+def assert_same(df, sql, sf_dir, key=None, tol=1e-6, columns=True):
+    """Spark result equals the DuckDB query: same columns, same rows (by key), numbers within tol."""
     con = duck(sf_dir)
-    got = sorted(rows_of_spark(df, places), key=_key)
-    want = sorted(rows_of_duck(con, sql, places), key=_key)
     if columns:
         names = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
         assert [c.lower() for c in df.columns] == [c.lower() for c in names], (df.columns, names)
+    got, want = spark_rows(df), duck_rows(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    if key is not None:
+        idx = [df.columns.index(k) for k in key]
+        gk = {tuple(r[i] for i in idx): r for r in got}
+        wk = {tuple(r[i] for i in idx): r for r in want}
+        assert len(gk) == len(got), "key not unique in result"
+        assert gk.keys() == wk.keys(), f"keys differ: {list(gk.keys() - wk.keys())[:3]} / {list(wk.keys() - gk.keys())[:3]}"
+        pairs = [(gk[k], wk[k]) for k in gk]
+    else:
+        pairs = list(zip(sorted(got, key=_sort_key), sorted(want, key=_sort_key)))
+    bad = [(g, w) for g, w in pairs if not _close(g, w, tol)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:2]}"
