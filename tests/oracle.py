@@ -72,13 +72,17 @@ def duck_rows(con, sql):
     return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
 
 
-def assert_same(df, sql, sf_dir, key=None, tol=1e-6, columns=True):
+def assert_same(df, sql, sf_dir, key=None, tol=1e-6, columns=True, json_cols=()):
     """Spark result equals the DuckDB query: same columns, same rows (by key), numbers within tol."""
     con = duck(sf_dir)
     if columns:
         names = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
         assert [c.lower() for c in df.columns] == [c.lower() for c in names], (df.columns, names)
     got, want = spark_rows(df), duck_rows(con, sql)
+    if json_cols:
+        idx = [df.columns.index(c) for c in json_cols]
+        fix = lambda r: tuple(_norm(json.loads(v)) if i in idx and v is not None else v for i, v in enumerate(r))
+        got, want = [fix(r) for r in got], [fix(r) for r in want]
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     if key is not None:
         idx = [df.columns.index(k) for k in key]
