@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import LABEL, LABEL_SOURCES
-from riskloom.functions.text import WS_CLASS, parse_number, strip
+from riskloom.functions.text import parse_number, strip
 
 # Status words meaning failure (1) and survival (0), after strip and lower-case.
 FAILURE_WORDS = ["closed", "failed", "shutdown", "shut down", "dead", "inactive", "bankrupt"]
@@ -88,4 +88,3 @@ def audit_text_leakage(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-__all__ = ["WS_CLASS"]
