@@ -81,7 +81,7 @@ class LinearModel:
         return [p for p in self.params if p.block != "intercept"]
 
     def input_columns(self) -> list[str]:
-        return list(dict.fromkeys(p.feature for p in self.terms if p.block in ("num", "cat")))
+        return list(dict.fromkeys(p.feature for p in self.terms if p.block in ("num", "cat") and p.feature))
 
 
 def feature_value(p: Param, vector_col: str | None = None, impute: bool = True) -> Column:
@@ -89,26 +89,36 @@ def feature_value(p: Param, vector_col: str | None = None, impute: bool = True)
 
     num / emb: (x - center) / scale with x filled by fill_number when null
     (``impute``); cat: 1.0 when the (filled) value equals the level, else 0.0.
+    A parameter without a feature reads a null value (so only its fill
+    applies), and a value that still cannot be computed (a null center or
+    scale, an unfilled null) counts as 0: it adds nothing to the margin.
     """
     if p.block == "num":
-        x = F.col(p.feature).cast("double")
+        x = F.col(p.feature).cast("double") if p.feature else F.lit(None).cast("double")
         if impute and p.fill_number is not None:
             x = F.coalesce(x, F.lit(float(p.fill_number)))
-        return (x - F.lit(float(p.center or 0.0))) / F.lit(float(p.scale or 1.0))
-    if p.block == "cat":
-        v = F.col(p.feature).cast("string")
+        z = (x - _lit(p.center)) / _lit(p.scale)
+    elif p.block == "cat":
+        v = F.col(p.feature).cast("string") if p.feature else F.lit(None).cast("string")
         if impute and p.fill_text is not None:
             v = F.coalesce(v, F.lit(p.fill_text))
         return F.when(v == F.lit(p.category), F.lit(1.0)).otherwise(F.lit(0.0))
-    if p.block == "emb":
+    elif p.block == "emb":
         if vector_col is None:
             raise ValueError("model has vector parameters; pass the vector column")
-        i = int(_EMB.match(p.feature).group(1))
-        e = F.try_element_at(F.col(vector_col), F.lit(i + 1)).cast("double")
+        m = _EMB.match(p.feature or "")
+        e = (F.try_element_at(F.col(vector_col), F.lit(int(m.group(1)) + 1)).cast("double") if m
+             else F.lit(None).cast("double"))
         if p.fill_number is not None:
             e = F.coalesce(e, F.lit(float(p.fill_number)))
-        return (e - F.lit(float(p.center or 0.0))) / F.lit(float(p.scale or 1.0))
-    raise ValueError(f"unknown block {p.block}")
+        z = (e - _lit(p.center)) / _lit(p.scale)
+    else:
+        raise ValueError(f"unknown block {p.block}")
+    return F.coalesce(F.nanvl(z, F.lit(None).cast("double")), F.lit(0.0))
+
+
+def _lit(v) -> Column:
+    return F.lit(None).cast("double") if v is None else F.lit(float(v))
 
 
 def balanced_sum(exprs: list[Column]) -> Column:

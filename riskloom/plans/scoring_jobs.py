@@ -150,8 +150,8 @@ def model_margin_sql(model_id: str, with_vectors: bool = False) -> str:
     if with_vectors:
         emb = f"""
   UNION ALL
-  SELECT mr.row_id, m.weight * (coalesce(CAST(tv.vector[CAST(substr(m.feature, 5) AS INTEGER) + 1] AS DOUBLE),
-         m.fill_number) - m.center) / m.scale
+  SELECT mr.row_id, m.weight * coalesce((coalesce(CAST(tv.vector[CAST(substr(m.feature, 5) AS INTEGER) + 1] AS DOUBLE),
+         m.fill_number) - m.center) / m.scale, 0.0)
   FROM mr LEFT JOIN (SELECT DISTINCT record_id, vector FROM text_vector WHERE encoder = 'enc-text-v1') tv
     ON tv.record_id = mr.row_id CROSS JOIN (SELECT * FROM m WHERE block = 'emb') m"""
     return f"""
@@ -160,12 +160,13 @@ m AS (SELECT * FROM risk_model WHERE model_id = '{model_id}'),
 nums AS (SELECT row_id, unnest([{_NUM_NAMES}]) AS feature, unnest([{_NUMS}]) AS x FROM mr),
 cats AS (SELECT row_id, unnest(['sector', 'stage', 'region', 'business_model']) AS feature,
                 unnest([sector, stage, region, business_model]) AS v FROM mr),
+pr AS (SELECT mr.row_id, m.* FROM mr CROSS JOIN m WHERE m.block IN ('num', 'cat')),
 terms AS (
-  SELECT n.row_id, m.weight * (coalesce(n.x, m.fill_number) - m.center) / m.scale AS t
-  FROM nums n JOIN m ON m.block = 'num' AND m.feature = n.feature
-  UNION ALL
-  SELECT c.row_id, CASE WHEN coalesce(c.v, m.fill_text) = m.category THEN m.weight ELSE 0 END
-  FROM cats c JOIN m ON m.block = 'cat' AND m.feature = c.feature{emb}
+  SELECT pr.row_id, pr.weight * coalesce(CASE WHEN pr.block = 'num'
+           THEN (coalesce(n.x, pr.fill_number) - pr.center) / pr.scale
+           ELSE CASE WHEN coalesce(c.v, pr.fill_text) = pr.category THEN 1.0 ELSE 0.0 END END, 0.0) AS t
+  FROM pr LEFT JOIN nums n ON pr.block = 'num' AND n.row_id = pr.row_id AND n.feature = pr.feature
+          LEFT JOIN cats c ON pr.block = 'cat' AND c.row_id = pr.row_id AND c.feature = pr.feature{emb}
 ),
 margins AS (
   SELECT mr.row_id, (SELECT sum(weight) FROM m WHERE block = 'intercept') + coalesce(sum(t), 0) AS margin
