@@ -23,7 +23,7 @@ from riskloom.operators.labels import stage_leak_summary
 from riskloom.plans import sqltext as q
 from riskloom.plans.prepare import labelled_records, model_ready
 from riskloom.plans.prepare import prepare_companies as prepare_and_write
-from riskloom.session import run_folder
+from riskloom.session import run_folder, staged
 from riskloom.sources.tables import read_table
 
 _PASS_THROUGH = ["location", "first_funding_at", "last_funding_at", "state_code"]
@@ -38,6 +38,11 @@ def model_ready_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model_ready(raw_companies(spark, sf_dir))
 
 
+def staged_model_ready(spark: SparkSession, sf_dir: str, job: str) -> DataFrame:
+    """The model-ready table written once under the job's run folder, for jobs that make several passes."""
+    return staged(model_ready_table(spark, sf_dir), job)
+
+
 def record_table(raw: DataFrame) -> DataFrame:
     """Every raw record conformed, with backfilled region, derived numbers and rendered texts.
 

@@ -15,7 +15,7 @@ from riskloom.operators import evaluate
 from riskloom.operators.model import LinearModel, score
 from riskloom.operators.vectors import attach_vectors
 from riskloom.plans.company_jobs import MODEL_READY_SQL, model_ready_table
-from riskloom.session import run_folder
+from riskloom.session import run_folder, staged
 from riskloom.sources.tables import read_table
 
 REPORT_SCHEMA = (
@@ -107,9 +107,15 @@ def classification_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, sf_dir: str) -> DataFrame:
-    base = evaluate.metric_row(_labelled_scores(spark, sf_dir))
-    emb = evaluate.metric_row(_labelled_scores(spark, sf_dir, embedding=True))
-    return evaluate.compare_metrics(emb, base)
+    """Both models scored over one staged copy of the model-ready rows with their vectors."""
+    mr = staged(attach_vectors(model_ready_table(spark, sf_dir), read_table(spark, sf_dir, "text_vector")),
+                "compare_models")
+    label = F.col("failed_within_24_months").alias("label")
+    base = score(mr, load_model(spark, sf_dir, "baseline"), keep=["failed_within_24_months"]).select(
+        label, "failure_probability", "predicted_label")
+    emb = score(mr, load_model(spark, sf_dir, "embedding"), vector_col="vector",
+                keep=["failed_within_24_months", "vector"]).select(label, "failure_probability", "predicted_label")
+    return evaluate.compare_metrics(evaluate.metric_row(emb), evaluate.metric_row(base))
 
 
 def coefficient_ranking(params: DataFrame) -> DataFrame:

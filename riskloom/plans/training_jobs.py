@@ -17,8 +17,7 @@ from riskloom.operators.model import score
 from riskloom.operators.split import stratified_split as split_rows
 from riskloom.operators.train import coefficient_table, fit_logistic, load_model, save_model
 from riskloom.operators.vectors import attach_vectors
-from riskloom.plans.company_jobs import MODEL_READY_SQL, model_ready_table, raw_companies
-from riskloom.plans.prepare import prepare_companies as prepare_and_write
+from riskloom.plans.company_jobs import MODEL_READY_SQL, model_ready_table, staged_model_ready
 from riskloom.plans.scoring_jobs import coefficient_ranking
 from riskloom.session import run_folder
 from riskloom.sources.sinks import write_csv
@@ -29,7 +28,8 @@ METRIC_COLUMNS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 
 
 def materialized_model_ready(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
-    return prepare_and_write(raw_companies(spark, sf_dir), output_path=folder + "/model_ready")
+    model_ready_table(spark, sf_dir).write.mode("overwrite").parquet(folder + "/model_ready")
+    return spark.read.parquet(folder + "/model_ready")
 
 
 def _with_vectors(spark, sf_dir, mr: DataFrame, folder: str) -> DataFrame:
@@ -39,7 +39,7 @@ def _with_vectors(spark, sf_dir, mr: DataFrame, folder: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:
-    mr = model_ready_table(spark, sf_dir).select("row_id", F.col(LABEL).alias("label"))
+    mr = staged_model_ready(spark, sf_dir, "stratified_split").select("row_id", F.col(LABEL).alias("label"))
     return split_rows(mr, "label")
 
 
@@ -48,7 +48,7 @@ def _stat_rows(spark, rows, schema):
 
 
 def impute_median(spark: SparkSession, sf_dir: str) -> DataFrame:
-    mr = model_ready_table(spark, sf_dir)
+    mr = staged_model_ready(spark, sf_dir, "impute_median")
     med = pp.fit_medians(mr, FUNDING)
     return _stat_rows(spark, [(c, m) for c, m in med.items() if m is not None], "column_name string, median double")
 
@@ -65,7 +65,7 @@ def impute_mode(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    mr = model_ready_table(spark, sf_dir)
+    mr = staged_model_ready(spark, sf_dir, "standardize_features")
     med = {c: m for c, m in pp.fit_medians(mr, FUNDING).items() if m is not None}
     scaling = pp.fit_scaling(mr, med)
     rows = [(c, m, s, s if s > 0 else 1.0) for c, (m, s) in scaling.items()]
@@ -92,7 +92,7 @@ def embedding_preprocessor(train: DataFrame):
 
 
 def assemble_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    mr = model_ready_table(spark, sf_dir)
+    mr = staged_model_ready(spark, sf_dir, "assemble_features")
     pre = baseline_preprocessor(mr)
     return mr.select("row_id", F.col(LABEL).alias("label"), pp.assemble(pre).alias("features"))
 

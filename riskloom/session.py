@@ -58,3 +58,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def staged(df, name: str):
+    """Write ``df`` to a new folder under the checkpoint root and return it read back.
+
+    Cuts the lineage for jobs that make several passes over one table, so each
+    pass scans Parquet instead of recomputing the plan; the folder lives in the
+    shared checkpoint location, so it survives the loss of an executor.
+    """
+    path = run_folder(df.sparkSession, name) + "/table"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
