@@ -10,7 +10,7 @@ from riskloom.functions.text import integer_text, parse_date, safe_ratio, strip
 
 
 def company_age(founded_year: Column, as_of_year: int = AS_OF_YEAR) -> Column:
-    """Fixed reference year minus the founding year (never the clock); may be negative."""
+    """A fixed as-of year minus the founding year (never the clock); may be negative."""
     return F.lit(float(as_of_year)) - founded_year
 
 

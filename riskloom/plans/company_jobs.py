@@ -123,7 +123,7 @@ def status_value_counts(spark: SparkSession, sf_dir: str, k: int = 20) -> DataFr
                       "status", "rows")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _NUMBER_SQL = ",\n  ".join(f"{q.number(raw)} AS {name}" for name, raw in PARSED_NUMERIC.items())
 _LABEL_SQL = (

@@ -74,7 +74,7 @@ def audit_text_leakage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit(model_ready_table(spark, sf_dir), TEXT)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _NUM_LONG = f"""SELECT unnest([{", ".join(repr(c) for c in NUMERIC)}]) AS column_name,
        unnest([{", ".join(NUMERIC)}]) AS x FROM ({MODEL_READY_SQL})"""

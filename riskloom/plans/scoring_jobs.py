@@ -144,7 +144,7 @@ def write_predictions_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_json_lines(spark, out, REPORT_SCHEMA)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _NUMS = ", ".join(NUMERIC)
 _NUM_NAMES = ", ".join(f"'{c}'" for c in NUMERIC)

@@ -1,6 +1,6 @@
 """Small builders of DuckDB SQL text, used to state what queries return.
 
-The reference SQL of each query is a plain constant beside its job; these
+The DuckDB statement of each query is a plain constant beside its job; these
 helpers only spell the repeated cleaning expressions once.
 """
 

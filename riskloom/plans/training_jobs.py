@@ -206,7 +206,7 @@ def test_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
                     "row_id bigint, startup_name string, label int, failure_probability double, predicted_label int")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 _FUNDING_LIST = ", ".join(f"'{c}'" for c in FUNDING)
 _LONG_FUNDING = f"""SELECT unnest([{_FUNDING_LIST}]) AS column_name, unnest([{", ".join(FUNDING)}]) AS x

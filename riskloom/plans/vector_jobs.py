@@ -62,7 +62,7 @@ def embed_company_texts(spark: SparkSession, sf_dir: str, encoder=None) -> DataF
     return written
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 
 L2_NORMALIZE_VECTORS_SQL = """
 WITH t AS (SELECT DISTINCT record_id, encoder, vector FROM text_vector),

@@ -112,3 +112,8 @@ def test_fit_matches_newton_on_generated_rows(spark):
         w -= np.linalg.solve(Xb.T @ (Xb * (s * p * (1 - p))[:, None]) + P, Xb.T @ (s * (p - y)) + P @ w)
     got = [p.weight for p in model.terms] + [model.intercept]
     assert got == pytest.approx(list(w), rel=1e-3, abs=1e-4)
+
+
+def test_missing_feature_columns_are_listed(five):
+    with pytest.raises(ValueError, match="absent_a.*absent_b"):
+        fit_preprocessor(five, "m", ["x", "absent_a"], ["absent_b"])
