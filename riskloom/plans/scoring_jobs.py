@@ -81,6 +81,29 @@ def company_risk_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return risk_report(scored_baseline(spark, sf_dir), "baseline")
 
 
+def risk_factor_frequency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many companies each reported risk factor applies to, and their share of all companies.
+
+    Counts codes in the reported (first four) factors, so it shows which
+    warning signs dominate the report; one partial aggregate over the
+    exploded arrays.
+    """
+    report = model_ready_table(spark, sf_dir).select(rules.top_risk_factors().alias("f"))
+    total = report.agg(F.count(F.lit(1)).alias("n"))
+    counts = report.select(F.explode("f").alias("risk_factor")).groupBy("risk_factor").agg(
+        F.count(F.lit(1)).alias("companies"))
+    return counts.crossJoin(F.broadcast(total)).select(
+        "risk_factor", "companies", (F.col("companies") / F.col("n")).alias("share"))
+
+
+def band_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per risk band of the baseline model: companies, mean predicted and observed failure rate."""
+    scored = scored_baseline(spark, sf_dir)
+    return scored.groupBy(rules.risk_band("failure_probability").alias("risk_band")).agg(
+        F.count(F.lit(1)).alias("companies"), F.avg("failure_probability").alias("mean_probability"),
+        F.avg(F.col("failed_within_24_months").cast("double")).alias("failure_rate"))
+
+
 def _labelled_scores(spark, sf_dir, embedding=False):
     scored = scored_embedding(spark, sf_dir) if embedding else scored_baseline(spark, sf_dir)
     return scored.select(F.col("failed_within_24_months").alias("label"), "failure_probability", "predicted_label")
@@ -322,3 +345,13 @@ e AS (UNPIVOT ({_metric_rows_sql(_EMB_LABELLED)}) ON accuracy, precision, recall
 SELECT e.metric, coalesce(b.baseline, 0.0) AS baseline, e.embedding,
        round(e.embedding - coalesce(b.baseline, 0.0), 6) AS delta
 FROM e LEFT JOIN b USING (metric)"""
+
+RISK_FACTOR_FREQUENCY_SQL = f"""
+WITH r AS (SELECT {TOP_RISK_FACTORS_SQL_EXPR} AS f FROM ({MODEL_READY_SQL}))
+SELECT risk_factor, count(*) AS companies, count(*) / (SELECT count(*) FROM r) AS share
+FROM (SELECT unnest(f) AS risk_factor FROM r) GROUP BY risk_factor"""
+
+BAND_CALIBRATION_SQL = f"""
+SELECT {_BAND} AS risk_band, count(*) AS companies, avg(failure_probability) AS mean_probability,
+       avg(CAST(mr.failed_within_24_months AS DOUBLE)) AS failure_rate
+FROM ({MODEL_READY_SQL}) mr JOIN ({SCORE_BASELINE_SQL}) s ON s.row_id = mr.row_id GROUP BY 1"""
