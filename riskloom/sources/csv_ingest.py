@@ -2,12 +2,14 @@
 
 New files in a folder are picked up by a Structured Streaming file source:
 its checkpoint records which files were read, so a restart (or a second run
-over the same folder) never loads a file twice. Each micro-batch is split
-into well-formed records, appended to the raw table, and malformed lines
-(wrong field count), written to a quarantine with their file and record
-number; the batch writes are keyed by batch id, so a replayed batch rewrites
-the same output instead of adding rows. Files are read whole (multi-line
-quoted fields), one task per file.
+over the same folder) never loads a file twice. Each micro-batch checks every
+file's header line (normalised names must be the expected columns, and two
+headers normalising to one name are an error), then splits the records into
+well-formed ones, appended to the raw table, and malformed ones (wrong field
+count), written to a quarantine with their file and line. The batch writes
+are keyed by batch id, so a replayed batch rewrites the same output instead
+of adding rows. Files are read whole (multi-line quoted fields), one task
+per file.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from riskloom.columns import RAW_COLUMNS
+from riskloom.sources.headers import check_collisions, normalize_header
 from riskloom.sources.sinks import NULL_SENTINEL
 
 CORRUPT = "_corrupt_record"
@@ -29,7 +32,7 @@ def raw_schema() -> str:
 
 def csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = (spark.readStream.schema(raw_schema() + f", {CORRUPT} string")
-              .option("header", True).option("multiLine", True).option("escape", '"')
+              .option("header", False).option("multiLine", True).option("escape", '"')
               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
               .option("nullValue", NULL_SENTINEL).option("emptyValue", "").option("enforceSchema", True))
     if max_files_per_trigger:
@@ -37,20 +40,34 @@ def csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | No
     return reader.option("recursiveFileLookup", True).csv(folder).withColumn("_file", F.col("_metadata.file_path"))
 
 
-def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records, quarantine) of one micro-batch.
+def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(records, quarantine, headers) of one micro-batch.
 
     Each file is read sequentially by one task, so the scan-order id numbers a
-    file's records in order; record_number is the 1-based CSV record within
-    its file (the header is not counted).
+    file's records in order; ``line`` is the 1-based record number within the
+    file, the header being line 1 (it equals the physical line unless an
+    earlier field holds a line break).
     """
     first = Window.partitionBy("_file")
     batch = batch.withColumn("_seq", F.monotonically_increasing_id())
-    numbered = batch.withColumn("record_number", F.col("_seq") - F.min("_seq").over(first) + 1)
-    good = numbered.where(F.col(CORRUPT).isNull()).select(*RAW_COLUMNS)
-    bad = numbered.where(F.col(CORRUPT).isNotNull()).select(
-        F.col("_file").alias("file"), "record_number", F.col(CORRUPT).alias("raw_line"))
-    return good, bad
+    numbered = batch.withColumn("line", F.col("_seq") - F.min("_seq").over(first) + 1)
+    body = numbered.where(F.col("line") > 1)
+    good = body.where(F.col(CORRUPT).isNull()).select(*RAW_COLUMNS)
+    bad = body.where(F.col(CORRUPT).isNotNull()).select(
+        F.col("_file").alias("file"), "line", F.col(CORRUPT).alias("raw_line"))
+    headers = numbered.where(F.col("line") == 1).select(
+        F.col("_file").alias("file"), F.coalesce(F.col(CORRUPT), F.lit("")).alias("header"))
+    return good, bad, headers
+
+
+def check_headers(headers: DataFrame, expected: list[str] = RAW_COLUMNS) -> None:
+    """Every file's header normalises to the expected columns, in order; else the load fails."""
+    for row in headers.collect():
+        names = [h.strip().strip('"') for h in row["header"].rstrip("\r\n").split(",")]
+        norm = [normalize_header(h) for h in names]
+        check_collisions(list(zip(names, norm)))
+        if norm != expected:
+            raise ValueError(f"{row['file']}: header {names} does not match the raw table columns")
 
 
 def start_ingest(spark: SparkSession, folder: str, table: str, quarantine: str, manifest: str, checkpoint: str,
@@ -60,7 +77,8 @@ def start_ingest(spark: SparkSession, folder: str, table: str, quarantine: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        good, bad = split_batch(batch)
+        good, bad, headers = split_batch(batch)
+        check_headers(headers)
         part = f"batch_id={batch_id}"
         good.write.mode("overwrite").parquet(f"{table}/{part}")
         bad.write.mode("overwrite").parquet(f"{quarantine}/{part}")
