@@ -130,9 +130,36 @@ def balanced_sum(exprs: list[Column]) -> Column:
     return exprs[0]
 
 
+def _level_weights(params: list[Param], impute: bool) -> Column:
+    """Weight of the row's level for one categorical column: a single map lookup, 0 when unseen."""
+    p0 = params[0]
+    v = F.col(p0.feature).cast("string") if p0.feature else F.lit(None).cast("string")
+    if impute and p0.fill_text is not None:
+        v = F.coalesce(v, F.lit(p0.fill_text))
+    weights: dict[str, float] = {}
+    for p in params:
+        if p.category is not None:
+            weights[p.category] = weights.get(p.category, 0.0) + float(p.weight)
+    if not weights:
+        return F.lit(0.0)
+    lookup = F.create_map(*[x for k, w in sorted(weights.items()) for x in (F.lit(k), F.lit(w))])
+    return F.coalesce(F.try_element_at(lookup, v), F.lit(0.0))
+
+
 def margin_expr(model: LinearModel, vector_col: str | None = None, impute: bool = True) -> Column:
-    """Log-odds: intercept plus every weighted feature value."""
-    terms = [F.lit(float(p.weight)) * feature_value(p, vector_col, impute) for p in model.terms]
+    """Log-odds: intercept plus every weighted feature value.
+
+    The levels of a categorical column (with one fill value) add one map
+    lookup, not one comparison each, so large vocabularies keep the
+    expression small.
+    """
+    terms = [F.lit(float(p.weight)) * feature_value(p, vector_col, impute)
+             for p in model.terms if p.block != "cat"]
+    groups: dict[tuple, list[Param]] = {}
+    for p in model.terms:
+        if p.block == "cat":
+            groups.setdefault((p.feature, p.fill_text if impute else None), []).append(p)
+    terms += [_level_weights(g, impute) for g in groups.values()]
     return F.lit(float(model.intercept)) + balanced_sum(terms)
 
 
