@@ -40,8 +40,7 @@ def collapse_ws(c) -> Column:
 
 def clean_label(c, missing: str = "unknown") -> Column:
     """Stripped text; null or empty becomes ``missing``. Case is kept."""
-    s = strip(c)
-    return F.when(s.isNull() | (s == ""), F.lit(missing)).otherwise(s)
+    return F.coalesce(F.nullif(strip(c), F.lit("")), F.lit(missing))
 
 
 def parse_number(c) -> Column:

@@ -12,7 +12,7 @@ from riskloom.functions.region import backfilled_region
 from riskloom.operators.conform import alias_sources, numeric_columns, string_columns
 from riskloom.operators.dedupe import keep_first
 from riskloom.operators.features import derived_columns, rendered_texts
-from riskloom.operators.labels import audit_text_leakage, label_expr, leaky_stage_flag
+from riskloom.operators.labels import label_expr, leaky_stage_flag, outcome_word_hits
 
 log = logging.getLogger(__name__)
 
@@ -95,13 +95,13 @@ def prepare_companies(raw: DataFrame, output_path: str | None = None, key: str =
         return table
     table.write.mode("overwrite").parquet(output_path)
     written = raw.sparkSession.read.parquet(output_path)
-    stats = written.agg(F.count(F.lit(1)).alias("rows")).first()
-    if stats["rows"] == 0:
+    stats = written.agg(F.count(F.lit(1)).alias("_rows"), *outcome_word_hits(TEXT)).first()
+    if stats["_rows"] == 0:
         raise ValueError("no labelled row remains after label filtering")
     labelled = labelled_records(raw, key).agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    log.info("model-ready rows: %d, removed as duplicates: %d", stats["rows"], labelled - stats["rows"])
-    for row in audit_text_leakage(written, TEXT).collect():
-        log.info("text leakage audit %s: rows_hit=%d potential_leak=%s", *row)
+    log.info("model-ready rows: %d, removed as duplicates: %d", stats["_rows"], labelled - stats["_rows"])
+    for c in TEXT:
+        log.info("text leakage audit %s: rows_hit=%d potential_leak=%s", c, stats[c], stats[c] > 0)
     return written
 
 
