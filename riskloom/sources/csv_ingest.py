@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from riskloom.columns import RAW_COLUMNS
 from riskloom.sources.headers import check_collisions, normalize_header
@@ -43,14 +42,15 @@ def csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | No
 def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(records, quarantine, headers) of one micro-batch.
 
-    Each file is read sequentially by one task, so the scan-order id numbers a
-    file's records in order; ``line`` is the 1-based record number within the
-    file, the header being line 1 (it equals the physical line unless an
-    earlier field holds a line break).
+    Each file is read sequentially by one task, so the scan-order id (taken
+    when the batch is read) numbers a file's records in order; ``line`` is
+    the 1-based record number within the file, the header being line 1 (it
+    equals the physical line unless an earlier field holds a line break). The
+    first id of each file comes from a one-row-per-file aggregate joined back
+    by broadcast (files per batch are bounded by maxFilesPerTrigger).
     """
-    first = Window.partitionBy("_file")
-    batch = batch.withColumn("_seq", F.monotonically_increasing_id())
-    numbered = batch.withColumn("line", F.col("_seq") - F.min("_seq").over(first) + 1)
+    firsts = batch.groupBy("_file").agg(F.min("_seq").alias("_first"))
+    numbered = batch.join(F.broadcast(firsts), "_file").withColumn("line", F.col("_seq") - F.col("_first") + 1)
     body = numbered.where(F.col("line") > 1)
     good = body.where(F.col(CORRUPT).isNull()).select(*RAW_COLUMNS)
     bad = body.where(F.col(CORRUPT).isNotNull()).select(
@@ -76,7 +76,7 @@ def start_ingest(spark: SparkSession, folder: str, table: str, quarantine: str,
     stream = csv_stream(spark, folder, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.withColumn("_seq", F.monotonically_increasing_id()).persist()
         good, bad, headers = split_batch(batch)
         check_headers(headers)
         part = f"batch_id={batch_id}"

@@ -117,3 +117,10 @@ def test_fit_matches_newton_on_generated_rows(spark):
 def test_missing_feature_columns_are_listed(five):
     with pytest.raises(ValueError, match="absent_a.*absent_b"):
         fit_preprocessor(five, "m", ["x", "absent_a"], ["absent_b"])
+
+
+def test_level_cap_keeps_most_frequent(spark):
+    df = spark.createDataFrame([(i, 1.0, c, i % 2) for i, c in enumerate("aaabbc")],
+                               "row_id bigint, x double, c string, label int")
+    pre = fit_preprocessor(df, "m", ["x"], ["c"], max_levels_per_column=2)
+    assert [p.category for p in pre.terms if p.block == "cat"] == ["a", "b"]
