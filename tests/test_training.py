@@ -124,3 +124,32 @@ def test_level_cap_keeps_most_frequent(spark):
                                "row_id bigint, x double, c string, label int")
     pre = fit_preprocessor(df, "m", ["x"], ["c"], max_levels_per_column=2)
     assert [p.category for p in pre.terms if p.block == "cat"] == ["a", "b"]
+
+
+def _newton(X, y):
+    n, n1 = len(y), y.sum()
+    s = np.where(y == 1, n / (2 * n1), n / (2 * (n - n1)))
+    Xb = np.hstack([X, np.ones((n, 1))])
+    w = np.zeros(Xb.shape[1])
+    P = np.eye(Xb.shape[1])
+    P[-1, -1] = 0
+    for _ in range(60):
+        p = 1 / (1 + np.exp(-Xb @ w))
+        step = np.linalg.solve(Xb.T @ (Xb * (s * p * (1 - p))[:, None]) + P, Xb.T @ (s * (p - y)) + P @ w)
+        w -= step
+        if np.abs(step).max() < 1e-13:
+            break
+    return w
+
+
+def test_fit_job_matches_newton_on_tables(spark):
+    from riskloom.plans import training_jobs as tj
+    from tests.oracle import data_dir
+
+    sf = data_dir("sf0.001")
+    got = {r["feature"]: r["weight"] for r in tj.fit_baseline_coefficients(spark, sf).collect()}
+    data = tj.assemble_features(spark, sf).collect()
+    w = _newton(np.array([r["features"] for r in data]), np.array([r["label"] for r in data], float))
+    names = list(got)
+    assert len(names) == len(w)
+    assert [got[k] for k in names] == pytest.approx(list(w), rel=1e-3, abs=1e-4)
