@@ -106,4 +106,5 @@ def prepare_companies(raw: DataFrame, output_path: str | None = None, key: str =
 
 
 def drop_leaky_columns(df: DataFrame) -> DataFrame:
+    """Drop the label sources and the raw columns replaced by derived ones, once the label exists."""
     return df.drop(*[c for c in _DROP_AFTER_CONFORM if c in df.columns])

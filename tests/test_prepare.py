@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import MODEL_READY
 from riskloom.operators.labels import audit_text_leakage, derive_labels
-from riskloom.plans.prepare import model_ready, prepare_companies
+from riskloom.plans.prepare import drop_leaky_columns, model_ready, prepare_companies
 
 RAW = [
     (1, " Acme ", "CA", "Austin, TX", "2016", "3000000", "2", "5", "2018-03-01", "Acquired"),
@@ -73,3 +73,9 @@ def test_result_independent_of_partitioning(raw):
     a = sorted(model_ready(raw).collect())
     b = sorted(model_ready(raw.repartition(5)).collect())
     assert a == b
+
+
+def test_drop_leaky_columns(raw):
+    kept = drop_leaky_columns(raw.withColumn("is_closed", raw["status"]))
+    assert "status" not in kept.columns and "is_closed" not in kept.columns and "location" not in kept.columns
+    assert "name" in kept.columns
