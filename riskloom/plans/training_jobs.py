@@ -19,7 +19,7 @@ from riskloom.operators.train import coefficient_table, fit_logistic, load_model
 from riskloom.operators.vectors import attach_vectors
 from riskloom.plans.company_jobs import MODEL_READY_SQL, model_ready_table, staged_model_ready
 from riskloom.plans.scoring_jobs import coefficient_ranking
-from riskloom.session import run_folder
+from riskloom.session import latest_run, run_folder
 from riskloom.sources.sinks import write_csv
 from riskloom.sources.tables import read_table
 
@@ -165,7 +165,16 @@ def train_baseline_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def train_embedding_model(spark: SparkSession, sf_dir: str, baseline_metrics: DataFrame | None = None) -> DataFrame:
-    """As the baseline on operating, category and vector features; compares with baseline metrics if given."""
+    """As the baseline on operating, category and vector features, then compared with baseline metrics.
+
+    The baseline metrics are the ones given, else those of the latest saved
+    baseline training run in the shared folder; with neither, no comparison
+    is written.
+    """
+    if baseline_metrics is None:
+        previous = latest_run(spark, "train_baseline_model", "metrics/_SUCCESS")
+        if previous is not None:
+            baseline_metrics = spark.read.json(previous + "/metrics")
     folder = run_folder(spark, "train_embedding_model")
     model, scored, metrics = _train(spark, sf_dir, True, folder)
     _save_outputs(spark, folder, model, scored, metrics)

@@ -70,3 +70,18 @@ def staged(df, name: str):
     path = run_folder(df.sparkSession, name) + "/table"
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def latest_run(spark: SparkSession, name: str, marker: str) -> str | None:
+    """The newest earlier run folder of job ``name`` that holds ``marker`` (a relative path), if any."""
+    root = f"{checkpoint_root(spark)}/riskloom/{name}"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    runs = [st for st in fs.listStatus(path) if st.isDirectory()
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath().toString() + "/" + marker))]
+    if not runs:
+        return None
+    return max(runs, key=lambda st: st.getModificationTime()).getPath().toString()

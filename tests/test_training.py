@@ -153,3 +153,17 @@ def test_fit_job_matches_newton_on_tables(spark):
     names = list(got)
     assert len(names) == len(w)
     assert [got[k] for k in names] == pytest.approx(list(w), rel=1e-3, abs=1e-4)
+
+
+def test_sample_is_seeded_and_positions_clamp(spark):
+    from riskloom.plans import explain_jobs
+    from tests.oracle import data_dir
+
+    a = explain_jobs.sample_rows(spark, data_dir("sf0.001"))
+    b = explain_jobs.sample_rows(spark, data_dir("sf0.001"))
+    rows = sorted(a.collect())
+    assert len(rows) == 250 and rows == sorted(b.collect())
+    assert [r["sample_index"] for r in sorted(rows, key=lambda r: r["row_id"])] == list(range(250))
+    first = min(r["row_id"] for r in rows)
+    last = max(r["row_id"] for r in rows)
+    assert explain_jobs.sampled_row(a, -5) == first and explain_jobs.sampled_row(a, 10**6) == last
