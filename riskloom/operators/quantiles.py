@@ -37,12 +37,18 @@ class _Target:
 
 
 def kth_smallest(df: DataFrame, targets: dict[str, tuple[Column, int, Column | None]],
-                 band_limit: int = 100_000, accuracy: int = 10_000, max_rounds: int = 8) -> dict[str, object]:
+                 band_limit: int = 100_000, accuracy: int = 10_000, max_rounds: int = 8,
+                 counts: dict[str, int] | None = None) -> dict[str, object]:
     """For each name: the k-th smallest (1-based) non-null value of ``expr`` among rows matching ``where``.
 
     ``targets`` maps name -> (expr, k, where). A k outside 1..n gives None.
+    ``counts`` may give the number of candidate rows of a target when the
+    caller already knows it, saving the counting pass.
     """
     state = {name: _Target(e, k, w) for name, (e, k, w) in targets.items()}
+    for name, n in (counts or {}).items():
+        if name in state:
+            state[name].n = int(n)
     result: dict[str, object] = {}
     for _ in range(max_rounds):
         open_ = {n: t for n, t in state.items() if n not in result}
