@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import language_id, line_dedup, mixing, pieces, simhash, weighted_sampling
+from riskloom.llm import (language_id, language_model, line_dedup, mixing, pieces, quality_rules, simhash, token_counts,
+                          weighted_sampling)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +58,20 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document."""
     transducer = pieces.PieceTransducer.load(tokenizer_file("piece_bpe_32k.model"))
     return pieces.encode_documents(_documents(spark, folder), transducer)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labels of four of five folds."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    found = quality_rules.score_quality(_documents(spark, folder), labels, learn_from=fold(5) != 0)
+    return found.select("doc_id", (~F.col("learned_from")).alias("held_out"), "score", "predicted")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of byte-level tokens of every document."""
+    return token_counts.count_tokens(_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), limit=512)
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document, learned from four of five folds."""
+    return language_model.score_documents(_documents(spark, folder), learn_from=fold(5) != 1)
