@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import (language_id, language_model, line_dedup, mixing, pieces, quality_rules, simhash, token_counts,
-                          weighted_sampling)
+from riskloom.llm import (language_id, language_model, line_dedup, mixing, neighbours, pieces, quality_rules, simhash,
+                          token_counts, weighted_sampling)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +75,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document, learned from four of five folds."""
     return language_model.score_documents(_documents(spark, folder), learn_from=fold(5) != 1)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return neighbours.nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
