@@ -31,7 +31,6 @@ PARAM_SCHEMA = (
     "weight double"
 )
 PARAM_COLUMNS = [f.split()[0] for f in PARAM_SCHEMA.split(", ")]
-MAX_PARAMS = 200_000
 _EMB = re.compile(r"^emb_(\d+)$")
 
 
@@ -56,11 +55,9 @@ class LinearModel:
     dropped: list[str] = field(default_factory=list)
 
     @classmethod
-    def from_table(cls, table: DataFrame, model_id: str, max_params: int = MAX_PARAMS) -> "LinearModel":
+    def from_table(cls, table: DataFrame, model_id: str) -> "LinearModel":
         rows = (table.where(F.col("model_id") == model_id).select(*PARAM_COLUMNS[:1], *PARAM_COLUMNS[2:])
-                .orderBy("param_id").limit(max_params + 1).collect())
-        if len(rows) > max_params:
-            raise ValueError(f"model {model_id} has more than {max_params} parameters")
+                .orderBy("param_id").collect())
         if not rows:
             raise ValueError(f"no parameters for model {model_id}")
         params = [Param(**{k: r[k] for k in Param.__dataclass_fields__}) for r in rows]

@@ -14,10 +14,10 @@ def score_request_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the request log as a stream (available-now trigger) and return the appended output."""
     folder = run_folder(spark, "score_request_stream")
     model = load_model(spark, sf_dir, "baseline")
-    queries = rs.start_scoring(spark, table_path(sf_dir, "scoring_request"), model, folder + "/scores",
-                               folder + "/quarantine", folder + "/checkpoint")
-    rs.run_to_end(queries)
-    return spark.read.schema(REQUEST_REPORT_SCHEMA).parquet(folder + "/scores")
+    query = rs.start_scoring(spark, table_path(sf_dir, "scoring_request"), model, folder + "/scores",
+                             folder + "/quarantine", folder + "/checkpoint")
+    rs.run_to_end(query)
+    return spark.read.schema(REQUEST_REPORT_SCHEMA).parquet(folder + "/scores").drop("batch_id")
 
 
 def stream_band_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def stream_band_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = load_model(spark, sf_dir, "baseline")
     q = rs.start_band_counts(spark, table_path(sf_dir, "scoring_request"), model, folder + "/counts",
                              folder + "/checkpoint")
-    rs.run_to_end([q])
+    rs.run_to_end(q)
     return rs.current_band_counts(spark, folder + "/counts")
 
 

@@ -73,9 +73,7 @@ def standardize_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def one_hot_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
-    levels = pp.fit_levels(model_ready_table(spark, sf_dir), CATEGORICAL)
-    rows = [(c, v, i) for c, vs in levels.items() for i, v in enumerate(vs)]
-    return _stat_rows(spark, rows, "column_name string, category string, position int")
+    return pp.level_table(model_ready_table(spark, sf_dir), CATEGORICAL)
 
 
 def class_weights(spark: SparkSession, sf_dir: str) -> DataFrame:

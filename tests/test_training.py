@@ -119,11 +119,10 @@ def test_missing_feature_columns_are_listed(five):
         fit_preprocessor(five, "m", ["x", "absent_a"], ["absent_b"])
 
 
-def test_level_cap_keeps_most_frequent(spark):
-    df = spark.createDataFrame([(i, 1.0, c, i % 2) for i, c in enumerate("aaabbc")],
-                               "row_id bigint, x double, c string, label int")
-    pre = fit_preprocessor(df, "m", ["x"], ["c"], max_levels_per_column=2)
-    assert [p.category for p in pre.terms if p.block == "cat"] == ["a", "b"]
+def test_median_of_values_that_many_rows_share(spark):
+    flags = spark.range(400_000).select((F.col("id") % 5 > 2).cast("double").alias("flag"),
+                                        F.when(F.col("id") % 2 == 0, 3.0).otherwise(4.0).alias("even"))
+    assert exact_medians(flags, ["flag", "even"]) == {"flag": 0.0, "even": 3.5}
 
 
 def _newton(X, y):
