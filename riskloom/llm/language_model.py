@@ -57,7 +57,7 @@ class Spelling:
     def fit(cls, codes: np.ndarray, times: np.ndarray) -> Spelling:
         order = np.argsort(codes)
         codes, times = codes[order].astype(np.int64), times[order].astype(float)
-        one = np.bincount(codes & 0xFF, times, 256) + 1
+        one = np.bincount(codes & 0xFF, times, 256) + 1.0
         one /= one.sum()
         pairs = np.bincount(codes & 0xFFFF, times, 1 << 16).reshape(256, 256)
         kinds = (pairs > 0).sum(1, keepdims=True) + 1
