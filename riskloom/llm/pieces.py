@@ -14,6 +14,8 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -24,18 +26,19 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 NORMAL, CONTROL, BYTE = 1, 3, 6
 BPE = 2
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 
 
 @dataclass
 class PieceTransducer:
-    """``ranks``: the order in which merging makes the pieces, best scores first."""
+    """``ranks``: the order in which merging makes the pieces, best scores first. ``name`` tells models apart."""
 
     ids: dict[str, int]
     ranks: dict[str, float]
     surfaces: list[bytes]
     byte_ids: list[int]
     dummy_prefix: bool
+    name: str
     longest: int = 0
     halves: dict[str, tuple[str, str]] = field(default_factory=dict)
     words: re.Pattern = None
@@ -48,7 +51,8 @@ class PieceTransducer:
 
         model = sentencepiece_model_pb2.ModelProto()
         with open(model_file, "rb") as file:
-            model.ParseFromString(file.read())
+            content = file.read()
+        model.ParseFromString(content)
         rules = model.normalizer_spec
         if (model.trainer_spec.model_type != BPE or not model.trainer_spec.byte_fallback or rules.precompiled_charsmap
                 or rules.remove_extra_whitespaces or not rules.escape_whitespaces):
@@ -61,7 +65,8 @@ class PieceTransducer:
         bytes_first = kinds.index(BYTE)
         surfaces = [bytes([i - bytes_first]) if kind == BYTE else b"" if kind == CONTROL else p.piece.encode()
                     for i, (p, kind) in enumerate(zip(model.pieces, kinds))]
-        return cls(ids, ranks, surfaces, list(range(bytes_first, bytes_first + 256)), rules.add_dummy_prefix)._compiled()
+        return cls(ids, ranks, surfaces, list(range(bytes_first, bytes_first + 256)), rules.add_dummy_prefix,
+                   sha256(content).hexdigest())._compiled()
 
     def _compiled(self) -> PieceTransducer:
         """Find the last merge that makes each piece, shorter pieces first."""
@@ -150,10 +155,16 @@ class _Paths(dict):
     def __missing__(self, word: str) -> list[int]:
         path = self.find(word)
         if len(self) < CACHED_WORDS and len(word) < 64:
-            self[word] = path
+            self[word] = array("i", path)
         return path
 
 
+@cache
+def _paths_of(name: str) -> dict[str, _Paths]:
+    """Holder of a model's word paths, which a worker process keeps from task to task."""
+    return {}
+
+
 def encode_documents(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
     """Encode whole texts and decode them again.
 
@@ -163,7 +174,7 @@ def encode_documents(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Paths(transducer)
+        known = _paths_of(transducer.name).setdefault("words", _Paths(transducer))
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
