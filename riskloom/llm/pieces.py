@@ -106,22 +106,32 @@ class PieceTransducer:
                 until, right = made_right + 0.5, self.halves[right][0] if right in self.halves else right[0]
 
     def shortest_path(self, word: str) -> list[int]:
-        """Piece ids of the only path of finite weight through a normalised text."""
-        last: list[str | None] = [""]
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece, before = word[start:end], last[start]
-                if piece in self.ids and before is not None and self._arc(before, piece):
-                    last.append(piece)
-                    break
+        """Piece ids of the only path of finite weight through a normalised text.
+
+        Follows the longest piece that may come next and steps back where none may. All
+        finite paths to a place are the same, so a place that led nowhere is never tried again.
+        """
+        ids, fits, longest, size = self.ids, self.fits, self.longest, len(word)
+        path, dead, at, end = [""], set(), 0, min(size, self.longest)
+        while at < size:
+            before = path[-1]
+            while end > at:
+                piece = word[at:end]
+                if piece in ids and end not in dead:
+                    fit = fits.get((before, piece))
+                    if fit or fit is None and self._arc(before, piece):
+                        break
+                end -= 1
+            if end == at and word[at] not in ids and at + 1 not in dead:
+                piece, end = word[at], at + 1
+            if end > at:
+                path.append(piece)
+                at, end = end, min(size, end + longest)
             else:
-                last.append(word[end - 1] if word[end - 1] not in self.ids else None)
-        path, end = [], len(word)
-        while end:
-            piece = last[end]
-            path.append([self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()])
-            end -= len(piece)
-        return list(chain.from_iterable(reversed(path)))
+                dead.add(at)
+                end = at - 1
+                at -= len(path.pop())
+        return list(chain.from_iterable([ids[p]] if p in ids else [self.byte_ids[b] for b in p.encode()] for p in path[1:]))
 
     def _arc(self, before: str, piece: str) -> bool:
         if before not in self.ids:
