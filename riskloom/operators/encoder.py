@@ -1,11 +1,7 @@
-"""Text encoders that turn a text column into unit-length float vectors, on the executors.
+"""A text encoder that turns a text column into unit-length float vectors inside the JVM.
 
 ``HashingEncoder`` is built from Spark ML stages only (tokenise, feature-hash
-(Weinberger et al., 2009), L2-normalise), so it runs inside the JVM and needs
-no model files. ``OnnxSentenceEncoder`` runs a pretrained sentence-transformer
-exported to ONNX: an iterator Pandas UDF loads the model once per Python
-worker and encodes Arrow batches with mean pooling and L2 normalisation.
-Both return ``array<float>`` and record their name for the manifest.
+(Weinberger et al., 2009), L2-normalise), so it needs no model files.
 """
 
 from __future__ import annotations
@@ -34,60 +30,3 @@ class HashingEncoder:
         encoded = Pipeline(stages=stages).fit(filled).transform(filled)
         vec = vector_to_array("_unit", "float32")
         return encoded.withColumn(out, vec).drop("_tokens", "_tf", "_unit")
-
-
-_SESSIONS: dict = {}
-
-
-@dataclass
-class OnnxSentenceEncoder:
-    """A sentence-transformer exported to ONNX plus its ``tokenizer.json``.
-
-    The files must be readable from every executor (a shared path). Requires
-    the onnxruntime and tokenizers packages on the workers.
-    """
-
-    model_path: str
-    tokenizer_path: str
-    name: str = "onnx-sentence-encoder"
-    max_length: int = 256
-    batch_size: int = 32
-
-    def encode(self, df: DataFrame, text_col: str, out: str = "vector") -> DataFrame:
-        from pyspark.sql.functions import pandas_udf
-
-        model_path, tok_path, max_len, batch = self.model_path, self.tokenizer_path, self.max_length, self.batch_size
-
-        @pandas_udf("array<float>")
-        def embed(batches):
-            import numpy as np
-            import onnxruntime as ort
-            from tokenizers import Tokenizer
-
-            key = (model_path, tok_path)
-            if key not in _SESSIONS:
-                tok = Tokenizer.from_file(tok_path)
-                tok.enable_truncation(max_len)
-                tok.enable_padding()
-                _SESSIONS[key] = (ort.InferenceSession(model_path), tok)
-            session, tok = _SESSIONS[key]
-            names = {i.name for i in session.get_inputs()}
-            for texts in batches:
-                rows = []
-                values = texts.fillna("").tolist()
-                for start in range(0, len(values), batch):
-                    enc = tok.encode_batch(values[start:start + batch])
-                    ids = np.array([e.ids for e in enc], dtype=np.int64)
-                    mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
-                    feed = {"input_ids": ids, "attention_mask": mask}
-                    if "token_type_ids" in names:
-                        feed["token_type_ids"] = np.zeros_like(ids)
-                    hidden = session.run(None, {k: v for k, v in feed.items() if k in names})[0]
-                    m = mask[..., None].astype(np.float32)
-                    pooled = (hidden * m).sum(1) / np.clip(m.sum(1), 1e-9, None)
-                    norm = np.linalg.norm(pooled, axis=1, keepdims=True)
-                    rows.extend(list((pooled / np.clip(norm, 1e-12, None)).astype(np.float32)))
-                import pandas as pd
-                yield pd.Series(rows)
-
-        return df.withColumn(out, embed(F.col(text_col)))

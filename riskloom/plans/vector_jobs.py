@@ -47,8 +47,7 @@ def combine_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embed_company_texts(spark: SparkSession, sf_dir: str, encoder=None) -> DataFrame:
     """Encode every company's combined text; write vectors and a manifest; return the vectors.
 
-    The default encoder is the in-JVM hashing encoder; pass an
-    ``OnnxSentenceEncoder`` to use a pretrained sentence model.
+    The default encoder is the in-JVM hashing encoder.
     """
     encoder = encoder or HashingEncoder(WIDTH)
     texts = combine_text(spark, sf_dir)
