@@ -6,21 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_first(df: DataFrame, key: str, order: str, count_col: str | None = None) -> DataFrame:
-    """The row with the smallest ``order`` value per ``key``, plus an optional row count.
+def keep_first(df: DataFrame, key: str, order: str) -> DataFrame:
+    """The row with the smallest ``order`` value per ``key``; ``order`` must be unique and not null.
 
-    Written as ``min(struct(order, ...))`` per key: the aggregate runs partially
-    on the map side, so even a key holding a third of all rows sends at most one
-    row per map task through the shuffle. ``order`` must be unique.
+    The smallest values are found on these two columns alone, combined on the map side, so a key
+    with a third of all rows sends one pair per map task. The rows are then picked by their
+    ``order`` value, which spreads evenly, and columns that no later step reads are never read.
     """
-    rest = [c for c in df.columns if c not in (key, order)]
-    packed = F.struct(F.col(order), *[F.col(c) for c in rest]).alias("_first")
-    aggs = [F.min(packed).alias("_first")]
-    if count_col:
-        aggs.append(F.count(F.lit(1)).alias(count_col))
-    out = df.groupBy(key).agg(*aggs)
-    extra = [count_col] if count_col else []
-    return out.select(F.col(key), *[F.col("_first")[c].alias(c) for c in [order] + rest], *extra)
+    firsts = df.groupBy(key).agg(F.min(order).alias(order)).select(order)
+    return df.join(firsts, order, "left_semi")
 
 
 def duplicate_report(df: DataFrame, key: str, order: str) -> DataFrame:

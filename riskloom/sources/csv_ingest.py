@@ -14,7 +14,7 @@ per file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.columns import RAW_COLUMNS
@@ -22,6 +22,7 @@ from riskloom.sources.headers import check_collisions, normalize_header
 from riskloom.sources.sinks import NULL_SENTINEL
 
 CORRUPT = "_corrupt_record"
+FILES_PER_BATCH = 1000  # paces a backlog; every file is loaded, over as many batches as it takes
 
 
 def raw_schema() -> str:
@@ -29,28 +30,33 @@ def raw_schema() -> str:
     return ", ".join(f"{c} {typed.get(c, 'string')}" for c in RAW_COLUMNS)
 
 
-def csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     reader = (spark.readStream.schema(raw_schema() + f", {CORRUPT} string")
               .option("header", False).option("multiLine", True).option("escape", '"')
               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-              .option("nullValue", NULL_SENTINEL).option("emptyValue", "").option("enforceSchema", True))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+              .option("nullValue", NULL_SENTINEL).option("emptyValue", "").option("enforceSchema", True)
+              .option("maxFilesPerTrigger", max_files_per_trigger))
     return reader.option("recursiveFileLookup", True).csv(folder).withColumn("_file", F.col("_metadata.file_path"))
 
 
+def _line_breaks():
+    """Line breaks inside a record: those in its fields, or in the raw text of a malformed one."""
+    raw = F.regexp_replace(CORRUPT, r"[\r\n]+$", "")
+    fields = F.concat(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in RAW_COLUMNS])
+    return F.regexp_count(F.coalesce(raw, fields), F.lit(r"\r\n|\r|\n"))
+
+
 def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(records, quarantine, headers) of one micro-batch.
 
-    Each file is read sequentially by one task, so the scan-order id (taken
-    when the batch is read) numbers a file's records in order; ``line`` is
-    the 1-based record number within the file, the header being line 1 (it
-    equals the physical line unless an earlier field holds a line break). The
-    first id of each file comes from a one-row-per-file aggregate joined back
-    by broadcast (files per batch are bounded by maxFilesPerTrigger).
+    One task reads a file from start to end, so the scan-order id (taken when the
+    batch is read) gives its records' order. ``line`` is the physical line on which a
+    record starts, the header being line 1: fields with line breaks count with all
+    their lines. Blank lines, which the reader skips, don't count.
     """
-    firsts = batch.groupBy("_file").agg(F.min("_seq").alias("_first"))
-    numbered = batch.join(F.broadcast(firsts), "_file").withColumn("line", F.col("_seq") - F.col("_first") + 1)
+    above = Window.partitionBy("_file").orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = batch.withColumn("_lines", _line_breaks() + 1).withColumn(
+        "line", F.coalesce(F.sum("_lines").over(above), F.lit(0)) + 1)
     body = numbered.where(F.col("line") > 1)
     good = body.where(F.col(CORRUPT).isNull()).select(*RAW_COLUMNS)
     bad = body.where(F.col(CORRUPT).isNotNull()).select(
@@ -71,7 +77,7 @@ def check_headers(headers: DataFrame, expected: list[str] = RAW_COLUMNS) -> None
 
 
 def start_ingest(spark: SparkSession, folder: str, table: str, quarantine: str, manifest: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None):
+                 max_files_per_trigger: int = FILES_PER_BATCH):
     """Start (available-now) ingest of new files; returns the streaming query."""
     stream = csv_stream(spark, folder, max_files_per_trigger)
 

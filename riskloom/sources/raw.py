@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import strip
@@ -13,6 +13,9 @@ MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
                   "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 
+ROW_BITS = 33  # of a row-order key, for the rows of one file block
+
+
 def read_raw_csv(spark: SparkSession, path: str, missing_tokens: list[str] = MISSING_TOKENS,
                  multi_line: bool = False) -> DataFrame:
     """Read headed CSV files as text columns with normalised, collision-checked names.
@@ -30,8 +33,18 @@ def read_raw_csv(spark: SparkSession, path: str, missing_tokens: list[str] = MIS
 
 
 def with_row_order(df: DataFrame, name: str = "record_id") -> DataFrame:
-    """Add a row-order key for files without one: ordered by file, then position within the file."""
-    return df.withColumn(name, F.monotonically_increasing_id())
+    """Add a unique row-order key to rows read from files: ordered by file path, then position within the file.
+
+    Spark reads the blocks of the files in any order, so the blocks are numbered by path and
+    start, and rows count up within their block. There is one row per block to number.
+    """
+    scanned = df.select("*", F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.file_block_start").alias("_start"),
+                        F.monotonically_increasing_id().alias("_seq"))
+    blocks = scanned.groupBy("_file", "_start").agg(F.min("_seq").alias("_first")).withColumn(
+        "_block", F.row_number().over(Window.orderBy("_file", "_start")) - 1)
+    place = F.shiftleft(F.col("_block").cast("long"), ROW_BITS) + F.col("_seq") - F.col("_first")
+    return scanned.join(blocks, ["_file", "_start"]).select(*df.columns, place.alias(name))
 
 
 def read_request_lines(spark: SparkSession, path: str, sent_at=None, channel: str = "file") -> DataFrame:

@@ -7,6 +7,8 @@ from riskloom.operators.labels import derive_labels, label_source
 from riskloom.operators.requests import parse_requests, split_requests
 from riskloom.operators.stages import TextCombiner
 from riskloom.plans.prepare import model_ready
+from riskloom.columns import RAW_COLUMNS
+from riskloom.sources.csv_ingest import read_ingested, start_ingest
 from riskloom.sources.raw import read_raw_csv, read_request_lines, with_row_order
 
 CSV = """ Company Name ,Category-Code,STATE,Funding Total (USD),Funding Rounds,Status,Description
@@ -64,3 +66,23 @@ def test_text_combiner_stage(spark, tmp_path):
     model.write().overwrite().save(str(tmp_path / "p"))
     again = PipelineModel.load(str(tmp_path / "p"))
     assert [r["combined_text"] for r in again.transform(df).collect()] == ["a", "b"]
+
+
+def test_quarantine_names_the_physical_line(spark, tmp_path):
+    """Line breaks inside quoted fields count; the rows and the malformed lines are made up for the test."""
+    (tmp_path / "in").mkdir()
+    row = [""] * len(RAW_COLUMNS)
+    row[:3], row[-1] = ["1", "a.csv", "2025-01-01T00:00:00.000000Z"], '"two\nlines"'
+    lines = [",".join(RAW_COLUMNS), ",".join(row), "too,short", ",".join(row).replace("1", "2", 1), "also,short"]
+    (tmp_path / "in" / "a.csv").write_text("\n".join(lines) + "\n")
+    out = [str(tmp_path / n) for n in ("in", "raw", "bad", "files", "state")]
+    start_ingest(spark, *out).awaitTermination()
+    assert sorted(r["line"] for r in spark.read.parquet(out[2]).collect()) == [4, 7]
+    assert sorted(r["record_id"] for r in read_ingested(spark, out[1]).collect()) == [1, 2]
+
+
+def test_row_order_follows_file_names(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("name\nfirst\nsecond\n")
+    (tmp_path / "b.csv").write_text("name\n" + "later\n" * 500)
+    rows = with_row_order(read_raw_csv(spark, str(tmp_path))).orderBy("record_id").collect()
+    assert [r["name"] for r in rows[:3]] == ["first", "second", "later"] and len({r["record_id"] for r in rows}) == 502
