@@ -1,32 +1,49 @@
-"""A text encoder that turns a text column into unit-length float vectors inside the JVM.
+"""A pretrained word-level text encoder: a table of word vectors, applied with a join.
 
-``HashingEncoder`` is built from Spark ML stages only (tokenise, feature-hash
-(Weinberger et al., 2009), L2-normalise), so it needs no model files.
+A text's vector is the sum of its known words' vectors, scaled to unit length. Words
+are runs of letters and digits in lower case; unknown words add nothing.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.vectors import l2_normalize
+
+WORD = r"[\p{L}\p{N}\p{M}]+"
+
 
 @dataclass
-class HashingEncoder:
-    width: int = 32
-    name: str = "hash-text-v1"
-
-    def encode(self, df: DataFrame, text_col: str, out: str = "vector") -> DataFrame:
-        stages = [
-            RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern="\\W+", toLowercase=True),
-            HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=self.width),
-            Normalizer(inputCol="_tf", outputCol="_unit", p=2.0),
-        ]
-        filled = df.withColumn(text_col, F.coalesce(F.col(text_col), F.lit("")))
-        encoded = Pipeline(stages=stages).fit(filled).transform(filled)
-        vec = vector_to_array("_unit", "float32")
-        return encoded.withColumn(out, vec).drop("_tokens", "_tf", "_unit")
+class WordEncoder:
+    """``words`` has one row per word: token, vector (all of ``width`` elements)."""
+
+    name: str
+    words: DataFrame
+    width: int
+
+    @classmethod
+    def from_table(cls, table: DataFrame, name: str) -> "WordEncoder":
+        words = table.where(F.col("encoder") == name).select("token", "vector")
+        width = words.agg(F.max(F.size("vector"))).first()[0]
+        if not width:
+            raise ValueError(f"no word vectors for encoder {name}")
+        return cls(name, words, width)
+
+    def encode(self, df: DataFrame, text_col: str, key: str, out: str = "vector") -> DataFrame:
+        """Add the vector of ``text_col``; ``key`` must be unique and not null.
+
+        A null text, or one without a known word, gives a zero vector. Word counts are
+        summed before the texts meet their vectors, so a long text costs one row per
+        distinct word.
+        """
+        found = F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(WORD), F.lit(0)))
+        counts = df.select(key, found.alias("token")).groupBy(key, "token").agg(F.count(F.lit(1)).alias("_times"))
+        sums = [F.sum(F.coalesce(F.get("vector", F.lit(i)).cast("double"), F.lit(0.0)) * F.col("_times"))
+                for i in range(self.width)]
+        totals = counts.join(self.words, "token").groupBy(key).agg(F.array(*sums).alias("_sum"))
+        zero = F.array_repeat(F.lit(0.0).cast("float"), self.width)
+        vectors = totals.select(key, l2_normalize("_sum").cast("array<float>").alias(out))
+        return df.join(vectors, key, "left").withColumn(out, F.coalesce(F.col(out), zero))

@@ -53,6 +53,23 @@ class LinearModel:
     model_id: str
     params: list[Param]
     dropped: list[str] = field(default_factory=list)
+    encoder: str | None = None  # of the vectors that the emb parameters were fitted on
+
+    @classmethod
+    def from_encoder_table(cls, table: DataFrame) -> "LinearModel":
+        """The model of a table that names its encoder and has no fill values or output names."""
+        rows = table.orderBy("param_id").collect()
+        encoders = {r["encoder"] for r in rows}
+        if len(encoders) != 1:
+            raise ValueError(f"expected the parameters of one encoder, found {sorted(map(str, encoders))}")
+        params = []
+        for r in rows:
+            level = r["category"] if r["block"] == "cat" else None
+            name = "intercept" if r["block"] == "intercept" else f"{r['block']}__{r['feature']}"
+            params.append(Param(r["param_id"], r["block"], r["feature"], level,
+                                name if level is None else f"{name}_{level}", None, None,
+                                r["center"], r["scale"], r["weight"]))
+        return cls("requests", params, encoder=encoders.pop())
 
     @classmethod
     def from_table(cls, table: DataFrame, model_id: str) -> "LinearModel":

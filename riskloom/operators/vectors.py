@@ -34,8 +34,12 @@ def l2_normalize(c) -> Column:
     """
     v = F.col(c) if isinstance(c, str) else c
     sq = F.aggregate(v, F.lit(0.0), lambda acc, x: acc + F.coalesce(x.cast("double") * x, F.lit(0.0)))
-    norm = F.sqrt(sq)
-    return F.when(norm > 0, F.transform(v, lambda x: (x / norm).cast("float"))).otherwise(v)
+
+    def scaled(norm: Column) -> Column:
+        return F.when(norm > 0, F.transform(v, lambda x: (x / norm).cast("float"))).otherwise(v)
+
+    # bound as a lambda's variable, the norm is computed once a vector and not once an element
+    return F.get(F.transform(F.array(F.sqrt(sq)), scaled), F.lit(0))
 
 
 def fill_vector(c, width: int, value: float = 0.0) -> Column:

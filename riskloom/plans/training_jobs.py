@@ -14,16 +14,21 @@ from riskloom.columns import CATEGORICAL, FUNDING, LABEL, OPERATING
 from riskloom.operators import evaluate
 from riskloom.operators import preprocess as pp
 from riskloom.operators.model import score
+from riskloom.operators.split import stratified_folds
 from riskloom.operators.split import stratified_split as split_rows
 from riskloom.operators.train import coefficient_table, fit_logistic, load_model, save_model
 from riskloom.operators.vectors import attach_vectors
 from riskloom.plans.company_jobs import MODEL_READY_SQL, model_ready_table, staged_model_ready
+from riskloom.plans.external_jobs import enriched_companies
 from riskloom.plans.scoring_jobs import coefficient_ranking
-from riskloom.session import latest_run, run_folder
+from riskloom.session import latest_run, run_folder, staged
 from riskloom.sources.sinks import write_csv
 from riskloom.sources.tables import read_table
 
 VECTOR_WIDTH = 32
+EXTERNAL_NUMBERS = ["external_founded_year", "external_funding_total_usd", "external_funding_rounds",
+                    "external_startup_age_years", "has_external_match"]
+EXTERNAL_CATEGORIES = ["external_sector", "external_region"]
 METRIC_COLUMNS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 
 
@@ -125,23 +130,77 @@ def _evaluate(model, test: DataFrame, vector_col=None) -> tuple[DataFrame, DataF
     return scored, evaluate.metric_row(scored)
 
 
+def enriched_preprocessor(train: DataFrame):
+    return pp.fit_preprocessor(train, "enriched", FUNDING + EXTERNAL_NUMBERS, CATEGORICAL + EXTERNAL_CATEGORIES)
+
+
+# how each model is fitted: its preprocessor and the column of its vectors
+MODELS = {
+    "baseline": (baseline_preprocessor, None),
+    "embedding": (embedding_preprocessor, "vector"),
+    "enriched": (enriched_preprocessor, None),
+}
+
+
+def _fit_and_test(train: DataFrame, test: DataFrame, model_id: str, **solver):
+    preprocessor, vector_col = MODELS[model_id]
+    model = fit_logistic(train, preprocessor(train), LABEL, vector_col=vector_col, **solver)
+    return model, *_evaluate(model, test, vector_col)
+
+
+def _written_split(mr: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    split_rows(mr, LABEL).write.mode("overwrite").parquet(folder + "/split")
+    split = mr.sparkSession.read.parquet(folder + "/split")
+    return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+
+
+def _with_sizes(metrics: DataFrame, train: DataFrame, test: DataFrame, *more) -> DataFrame:
+    return metrics.select(*METRIC_COLUMNS, *more, F.lit(test.count()).cast("long").alias("test_rows"),
+                          F.lit(train.count()).cast("long").alias("train_rows"))
+
+
 def _train(spark: SparkSession, sf_dir: str, embedding: bool, folder: str):
     mr = materialized_model_ready(spark, sf_dir, folder)
     if embedding:
         mr = _with_vectors(spark, sf_dir, mr, folder)
-    split = split_rows(mr, LABEL)
-    split.write.mode("overwrite").parquet(folder + "/split")
-    split = spark.read.parquet(folder + "/split")
-    train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
-    pre = embedding_preprocessor(train) if embedding else baseline_preprocessor(train)
-    vector_col = "vector" if embedding else None
-    model = fit_logistic(train, pre, LABEL, vector_col=vector_col)
-    scored, metrics = _evaluate(model, test, vector_col)
-    counts = split.groupBy("split").count().collect()
-    n = {r["split"]: r["count"] for r in counts}
-    metrics = metrics.select(*METRIC_COLUMNS, F.lit(n.get("test", 0)).cast("long").alias("test_rows"),
-                             F.lit(n.get("train", 0)).cast("long").alias("train_rows"))
-    return model, scored, metrics
+    train, test = _written_split(mr, folder)
+    model, scored, metrics = _fit_and_test(train, test, "embedding" if embedding else "baseline")
+    return model, scored, _with_sizes(metrics, train, test)
+
+
+def train_enriched_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fit on company and external features together; the baseline's area on the same rows shows what they add."""
+    folder = run_folder(spark, "train_enriched_model")
+    train, test = _written_split(enriched_companies(spark, sf_dir), folder)
+    model, scored, metrics = _fit_and_test(train, test, "enriched")
+    _, _, baseline = _fit_and_test(train, test, "baseline")
+    area = F.lit(baseline.first()["roc_auc"]).cast("double").alias("baseline_roc_auc")
+    metrics = _with_sizes(metrics, train, test, area)
+    _save_outputs(spark, folder, model, scored, metrics)
+    return spark.read.json(folder + "/metrics").select(*metrics.columns)
+
+
+def cross_validate(companies: DataFrame, models: list[str], folds: int = 5) -> DataFrame:
+    """One row of test metrics per model and fold; ``companies`` carries its folds.
+
+    No weights are kept, so the solver stops once further steps would not change a metric.
+    """
+    results = []
+    for k in range(1, folds + 1):
+        train, test = companies.where(F.col("fold") != k), companies.where(F.col("fold") == k)
+        rows = test.count()
+        for name in models:
+            metrics = _fit_and_test(train, test, name, tol=1e-8)[2].first()
+            results.append((name, k, rows, *[metrics[m] for m in METRIC_COLUMNS]))
+    return companies.sparkSession.createDataFrame(
+        results, "model string, fold int, test_rows bigint, " + ", ".join(f"{m} double" for m in METRIC_COLUMNS))
+
+
+def cross_validate_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The three models tested on five folds, the same ones for each, which are written with the companies."""
+    companies = attach_vectors(enriched_companies(spark, sf_dir), read_table(spark, sf_dir, "text_vector"))
+    return cross_validate(staged(stratified_folds(staged(companies, "cross_validate_models"), LABEL),
+                                 "cross_validate_models_folds"), list(MODELS))
 
 
 def _save_outputs(spark, folder, model, scored, metrics):

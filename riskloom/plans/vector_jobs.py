@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.columns import TEXT
 from riskloom.functions.text import join_texts
 from riskloom.operators import vectors as vx
-from riskloom.operators.encoder import HashingEncoder
+from riskloom.operators.encoder import WordEncoder
 from riskloom.plans.company_jobs import MODEL_READY_SQL, model_ready_table
 from riskloom.session import run_folder
 from riskloom.sources.tables import read_table
@@ -21,8 +21,7 @@ def _vectors(spark, sf_dir) -> DataFrame:
 
 
 def l2_normalize_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    tv = _vectors(spark, sf_dir).dropDuplicates(["record_id", "encoder"])
-    return tv.select("record_id", "encoder", vx.l2_normalize("vector").alias("vector"))
+    return _vectors(spark, sf_dir).select("record_id", "encoder", vx.l2_normalize("vector").alias("vector"))
 
 
 def expand_embedding(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,14 +43,11 @@ def combine_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mr.select("row_id", join_texts(TEXT, collapse=True).alias("combined_text"))
 
 
-def embed_company_texts(spark: SparkSession, sf_dir: str, encoder=None) -> DataFrame:
-    """Encode every company's combined text; write vectors and a manifest; return the vectors.
-
-    The default encoder is the in-JVM hashing encoder.
-    """
-    encoder = encoder or HashingEncoder(WIDTH)
+def embed_company_texts(spark: SparkSession, sf_dir: str, encoder: str = "enc-word-v1") -> DataFrame:
+    """Encode every company's combined text; write vectors and a manifest; return the vectors."""
+    encoder = WordEncoder.from_table(read_table(spark, sf_dir, "text_encoder"), encoder)
     texts = combine_text(spark, sf_dir)
-    encoded = encoder.encode(texts, "combined_text").select(
+    encoded = encoder.encode(texts, "combined_text", "row_id").select(
         F.col("row_id").alias("record_id"), F.lit(encoder.name).alias("encoder"),
         F.current_timestamp().alias("embedded_at"), "vector")
     folder = run_folder(spark, "embed_company_texts")

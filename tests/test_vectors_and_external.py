@@ -1,11 +1,10 @@
 """Vector operators and external enrichment on made-up rows."""
 
-import math
-
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import vectors as vx
-from riskloom.operators.encoder import HashingEncoder
+from riskloom.operators.encoder import WordEncoder
 from riskloom.operators.external import enrich, merge_sources
 
 
@@ -20,11 +19,16 @@ def test_normalize_fill_collect(spark):
     assert {r["id"]: r["embedding"] for r in back.collect()} == {1: [3.0, 4.0, None], 2: [0.0, 0.0, 0.0], 3: [None] * 3}
 
 
-def test_hashing_encoder_unit_length(spark):
-    df = spark.createDataFrame([(1, "Solar grid tools"), (2, ""), (3, None)], "id int, t string")
-    got = {r["id"]: r["vector"] for r in HashingEncoder(16).encode(df, "t").collect()}
-    assert math.isclose(math.sqrt(sum(x * x for x in got[1])), 1.0, rel_tol=1e-6)
-    assert len(got[2]) == 16 and sum(got[2]) == 0
+def test_word_encoder(spark):
+    words = spark.createDataFrame([("w", "solar", [3.0, 0.0]), ("w", "grid", [0.0, 4.0]), ("x", "tools", [9.0, 9.0])],
+                                  "encoder string, token string, vector array<float>")
+    texts = spark.createDataFrame([(1, "Solar GRID tools"), (2, ""), (3, None), (4, "solar, solar")], "id int, t string")
+    encoder = WordEncoder.from_table(words, "w")
+    got = {r["id"]: r["vector"] for r in encoder.encode(texts, "t", "id").collect()}
+    assert [round(x, 6) for x in got[1]] == [0.6, 0.8] and got[4] == [1.0, 0.0]
+    assert got[2] == got[3] == [0.0, 0.0]
+    with pytest.raises(ValueError, match="no word vectors"):
+        WordEncoder.from_table(words, "y")
 
 
 def test_merge_priority_and_enrich(spark):
