@@ -1,15 +1,16 @@
 """Language-model scores of documents with a weighted backoff automaton.
 
-A text is a sequence of lower-case words and an end. The automaton's states are words that
-make up at least a fixed share of the corpus; the end of a text doubles as the start of the next.
-A state has an arc for each word that follows it at least as often, weighted by its
-discounted probability, and a failure arc, weighted by the probability left over, to the root. The
-root has an arc for every word of the corpus, and a failure arc to an automaton over the bytes of
-a word, which spells out words never seen. All counts are taken over the whole corpus.
-
-The root's arcs grow with the corpus and don't fit on one machine. Their weights are
-therefore summed per document where the counts of a word meet (``term_sums``), while the walk
-through a text, which every task does from left to right, adds what the states change.
+A text is a sequence of lower-case words and an end. The automaton has a state for every word
+of the corpus; the end of a text doubles as the start of the next. A state has an arc for each word
+that follows it anywhere in the corpus, weighted by its discounted probability, and a failure arc,
+weighted by the probability left over, to the root. The root has an arc for every word of the
+corpus, and a failure arc to an automaton over the bytes of a word, which spells out words never
+seen. All counts are taken over the whole corpus.
+
+States and arcs grow with the corpus and don't fit on one machine. The root's weights are
+therefore summed per document where the counts of a word meet (``term_sums``). What a state changes
+about them depends on two words, so each pair of words gets its weight by joins, and the weights are
+summed per document where they meet the pair's occurrences (``pair_sums``). Pairs go by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -21,15 +22,18 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from riskloom.llm.mixing import word_count
 from riskloom.llm.terms import BLOCK_TERMS, bucket_count, keyed, numbering, per_row, term_sums
+from riskloom.session import staged
 
 END = b"\n"
-LEAST_SHARE = 1e-6  # of all tokens, for states and arcs; so there are a million of each at most
 COUNTS = pa.schema([("bucket", pa.int32()), ("terms", pa.list_(pa.binary())), ("times", pa.list_(pa.int64()))])
+STEPS = pa.schema([("bucket", pa.int32()), ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int32())),
+                   ("docs", pa.list_(pa.int32())), ("doc_ids", pa.list_(pa.int64())), ("tags", pa.list_(pa.int32()))])
 
 
 def tokens(text: bytes) -> Iterator[bytes]:
@@ -89,43 +93,6 @@ def byte_triples(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return (data[:-2] << 16 | data[1:-1] << 8 | data[2:])[inside], word[2:][inside]
 
 
-@dataclass
-class Contexts:
-    """The automaton's states and what their arcs add to the root's weights.
-
-    An arc's code is state * number of states + next word; ``failure`` is each state's
-    weight for words without an arc.
-    """
-
-    words: list[bytes]
-    codes: np.ndarray
-    gains: np.ndarray
-    failure: np.ndarray
-
-    @classmethod
-    def build(cls, words: list[bytes], counts: np.ndarray, codes: np.ndarray, times: np.ndarray, total: int,
-              word_discount: float, pair_discount: float) -> Contexts:
-        state, following = codes // max(1, len(words)), codes % max(1, len(words))
-        root = (counts - word_discount) / max(1, total)
-        own = (times - pair_discount) / counts[state]
-        left = 1 - np.bincount(state, own, len(words))
-        rest = 1 - np.bincount(state, root[following], len(words))
-        failure = np.log10(np.maximum(left, 1e-9) / np.maximum(rest, 1e-9))
-        return cls(words, codes, np.log10(own / root[following]), failure)
-
-    def walk(self, states: np.ndarray) -> np.ndarray:
-        """What each step adds; ``states`` has each token's state, -1 for the root."""
-        before, now = states[:-1].astype(np.int64), states[1:]
-        added = np.where(before >= 0, self.failure[before], 0.0) if len(self.failure) else np.zeros(len(now))
-        both = np.flatnonzero((before >= 0) & (now >= 0))
-        codes = before[both] * len(self.words) + now[both]
-        at = np.minimum(np.searchsorted(self.codes, codes), max(0, len(self.codes) - 1))
-        if len(self.codes):
-            hit = self.codes[at] == codes
-            added[both[hit]] = self.gains[at[hit]]
-        return added
-
-
 def _word_counts(buckets: int):
     from zlib import crc32
 
@@ -152,70 +119,132 @@ def _word_counts(buckets: int):
     return run
 
 
-def _vocabulary(least: float):
-    """Frequent words with their counts, byte triples of all words, and how many words there are (code -1),
-    were seen once (-2) and twice (-3)."""
+def _vocabulary(table: pa.Table) -> pa.Table:
+    """Byte triples of all words, and how many words there are (code -1), were seen once (-2) and twice (-3)."""
+    numbers = numbering()
+    parts = [(np.fromiter(map(numbers.__getitem__, terms), np.int64), times)
+             for terms, times in zip(table.column("terms").to_pylist(), table.column("times").to_pylist())]
+    counts = sum(np.bincount(term, times, len(numbers)) for term, times in parts)
+    codes, times = np.unique(byte_triples([w for w in numbers if w != END])[0], return_counts=True)
+    return pa.table({"code": pa.array(np.r_[codes, -1, -2, -3].astype(np.int64)),
+                     "times": pa.array(np.r_[times, len(numbers), (counts == 1).sum(), (counts == 2).sum()].astype(np.int64))})
 
-    def run(table: pa.Table) -> pa.Table:
-        numbers = numbering()
-        parts = [(np.fromiter(map(numbers.__getitem__, terms), np.int64), times)
-                 for terms, times in zip(table.column("terms").to_pylist(), table.column("times").to_pylist())]
-        counts = sum(np.bincount(term, times, len(numbers)) for term, times in parts)
-        words = list(numbers)
-        frequent = np.flatnonzero(counts >= least)
-        codes, times = np.unique(byte_triples([w for w in words if w != END])[0], return_counts=True)
-        return pa.table({"word": pa.array([words[i] for i in frequent] + [None] * (len(codes) + 3), pa.binary()),
-                         "code": pa.array(np.r_[np.zeros(len(frequent)), codes, -1, -2, -3].astype(np.int64)),
-                         "times": pa.array(np.r_[counts[frequent], times, len(words), (counts == 1).sum(), (counts == 2).sum()].astype(np.int64))})
 
-    return run
+@dataclass
+class Steps:
+    """The steps through a block of texts, from each token to the next.
 
+    ``before`` and ``word`` have the hashes of each distinct pair of words, ``pair`` and ``doc`` each
+    step's pair and text, ``keys`` the texts' doc_id, tag and mark.
+    """
 
-def _states(numbers: dict[bytes, int], texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """States of the texts' tokens one after another, an end before the first, and the tokens in each text."""
-    flat, lengths = array("i", [numbers.get(END, -1)]), []
-    find = numbers.get
-    for text in texts:
-        before = len(flat)
-        flat.extend([find(w, -1) for w in tokens(text)])
-        lengths.append(len(flat) - before)
-    return np.frombuffer(flat, np.int32), np.array(lengths, np.int64)
+    before: np.ndarray
+    word: np.ndarray
+    pair: np.ndarray
+    doc: np.ndarray
+    keys: tuple[np.ndarray, ...]
 
+    @classmethod
+    def build(cls, numbers: dict[bytes, int], flat: array, lengths: list[int], keys: list[tuple]) -> Steps:
+        hashes = np.fromiter(map(xxh64_intdigest, numbers), np.uint64, len(numbers)).view(np.int64)
+        now = np.frombuffer(flat, np.int32).astype(np.int64)
+        before = np.r_[numbers[END], now[:-1]]  # a text's end is the start of the next
+        codes, pair = np.unique(before * len(hashes) + now, return_inverse=True)
+        return cls(hashes[codes // len(hashes)], hashes[codes % len(hashes)], pair,
+                   np.repeat(np.arange(len(lengths)), lengths), tuple(map(np.array, zip(*keys))))
+
+
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[Steps]:
+    numbers, flat, lengths, keys = numbering(), array("i"), [], []
+    for batch in batches:
+        for doc_id, tag, mark, text in zip(*(c.to_pylist() for c in batch.columns)):
+            before = len(flat)
+            flat.extend(map(numbers.__getitem__, tokens(text)))
+            lengths.append(len(flat) - before)
+            keys.append((doc_id, tag, mark))
+            if len(flat) >= BLOCK_TERMS:
+                yield Steps.build(numbers, flat, lengths, keys)
+                numbers, flat, lengths, keys = numbering(), array("i"), [], []
+    if len(flat):
+        yield Steps.build(numbers, flat, lengths, keys)
+
+
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of words of all texts, and how often the texts with a true mark have each."""
+    for steps in _steps(batches):
+        times = np.bincount(steps.pair, steps.keys[2][steps.doc], len(steps.word)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (steps.before, steps.word, times)], ["before", "word", "times"])
+
+
+def _pair_steps(buckets: int):
+    """A block's pairs, one row per bucket: each pair's hash and number of steps, and the text of every step."""
 
-def _pair_counts(words: list[bytes]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = {w: i for i, w in enumerate(words)}
-        waiting, size = [], 0
+        for steps in _steps(batches):
+            before = steps.before.view(np.uint64)
+            pairs = (before << np.uint64(21) | before >> np.uint64(43)).view(np.int64) ^ steps.word
+            order = np.argsort(pairs % buckets, kind="stable")
+            rank = np.empty(len(order), np.int64)
+            rank[order] = np.arange(len(order))
+            pairs, bucket = pairs[order], (pairs % buckets)[order]
+            times = np.bincount(rank[steps.pair], minlength=len(pairs))
+            doc, ends = steps.doc[np.argsort(rank[steps.pair], kind="stable")], np.r_[0, np.cumsum(times)]
+            for b in np.unique(bucket):
+                first, last = np.searchsorted(bucket, [b, b + 1])
+                own, docs = np.unique(doc[ends[first]:ends[last]], return_inverse=True)
+                row = [b, pairs[first:last], times[first:last], docs, steps.keys[0][own], steps.keys[1][own]]
+                yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, STEPS)], schema=STEPS)
 
-        def flush() -> pa.RecordBatch:
-            codes, times = np.unique(np.concatenate(waiting), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(times)], ["code", "times"])
+    return run
 
-        for batch in batches:
-            states, _ = _states(numbers, batch.column(0).to_pylist())
-            before, now = states[:-1].astype(np.int64), states[1:]
-            waiting.append((before * len(words) + now)[(before >= 0) & (now >= 0)])
-            size += len(waiting[-1])
-            if size >= BLOCK_TERMS:
-                yield flush()
-                waiting, size = [], 0
-        if size:
-            yield flush()
 
-    return run
+def _weighted_steps(blocks: pa.Table, weights: pa.Table) -> pa.Table:
+    pairs, weight = weights.column("pair").to_numpy(), weights.column("weight").to_numpy()
+    order = np.argsort(pairs)
+    pairs, weight = pairs[order], weight[order]
+    found = []
+    for row in range(blocks.num_rows):
+        of = {name: blocks.column(name)[row].values for name in STEPS.names[1:]}
+        each = np.repeat(weight[np.searchsorted(pairs, of["pairs"].to_numpy())], of["times"].to_numpy())
+        sums = np.bincount(of["docs"].to_numpy(), each, len(of["doc_ids"]))
+        found.append(pa.table([of["doc_ids"], of["tags"], pa.array(sums)], ["doc_id", "tag", "context"]))
+    return pa.concat_tables(found)
 
 
-def _walked(contexts: Contexts):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = {w: i for i, w in enumerate(contexts.words)}
-        for batch in batches:
-            states, lengths = _states(numbers, batch.column("text").to_pylist())
-            text = np.repeat(np.arange(len(lengths)), lengths)
-            added = np.bincount(text, contexts.walk(states), len(lengths))
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("doc_id", "tag", "mark")), pa.array(lengths),
-                                              pa.array(added)], ["doc_id", "tag", "mark", "n_tokens", "context"])
+def pair_weights(pairs: DataFrame, total: int, word_discount: float, pair_discount: float) -> DataFrame:
+    """(before, word, weight): what the state of the word before adds to the root's weight of a word.
 
-    return run
+    ``pairs`` has each pair once, with its count in ``times``. A pair that was never counted
+    (0 times) gets the weight of the state's failure arc, or 0 if there is no such state.
+    """
+    root = pairs.groupBy("word").agg(F.sum("times").alias("n")).where("n > 0").select(
+        "word", ((F.col("n") - word_discount) / max(1, total)).alias("root"))
+    pairs = pairs.join(root, "word", "left")
+    states = pairs.where("times > 0").groupBy("before").agg(
+        F.sum("times").alias("n"), F.count("*").alias("kinds"), F.sum("root").alias("taken"))
+    left, rest = pair_discount * F.col("kinds") / F.col("n"), 1 - F.col("taken")
+    failure = F.log10(F.greatest(left, F.lit(1e-9)) / F.greatest(rest, F.lit(1e-9)))
+    states = states.select("before", "n", failure.alias("failure"))
+    own = F.log10((F.col("times") - pair_discount) / F.col("n") / F.col("root"))
+    weight = F.when(F.col("times") > 0, own).otherwise(F.coalesce("failure", F.lit(0.0)))
+    return pairs.join(states, "before", "left").select("before", "word", weight.alias("weight"))
+
+
+def pair_sums(rows: DataFrame, total: int, word_discount: float) -> DataFrame:
+    """(doc_id, tag, context): the sum of the pairs' weights over each text; rows that share both are summed together."""
+    pairs = rows.mapInArrow(_pair_counts, "before long, word long, times long")
+    pairs = staged(pairs.groupBy("before", "word").agg(F.sum("times").alias("times")), "word-pairs")
+    seen = pairs.agg(F.count_if(F.col("times") == 1).alias("once"), F.count_if(F.col("times") == 2).alias("twice")).first()
+    weights = pair_weights(pairs, total, word_discount, discount(**seen.asDict()))
+    turned = F.shiftleft("before", 21).bitwiseOR(F.shiftrightunsigned("before", 43))
+    weights = weights.select(turned.bitwiseXOR(F.col("word")).alias("pair"), "weight")
+    buckets = bucket_count(rows)
+    weights = weights.withColumn("bucket", F.pmod("pair", F.lit(buckets)).cast("int"))
+    blocks = rows.mapInArrow(_pair_steps(buckets), "bucket int, pairs array<long>, times array<int>, docs array<int>, "
+                                                   "doc_ids array<long>, tags array<int>")
+    sums = blocks.groupBy("bucket").cogroup(weights.groupBy("bucket")).applyInArrow(
+        _weighted_steps, "doc_id long, tag int, context double")
+    return sums.groupBy("doc_id", "tag").agg(F.sum("context").alias("context"))
 
 
 def score_documents(docs: DataFrame, learn_from: Column) -> DataFrame:
@@ -229,36 +258,25 @@ def score_documents(docs: DataFrame, learn_from: Column) -> DataFrame:
     rows = keyed(docs, F.coalesce(learn_from, F.lit(False)).alias("mark"))
     learned = rows.where("mark").select("text")
     total = int(learned.agg(F.coalesce(F.sum(word_count(F.col("text").cast("string")) + 1), F.lit(0))).first()[0])
-    buckets = bucket_count(docs)
-    blocks = learned.mapInArrow(_word_counts(buckets), "bucket int, terms array<binary>, times array<long>")
-    found = blocks.groupBy("bucket").applyInArrow(_vocabulary(LEAST_SHARE * total), "word binary, code long, times long")
-    found = found.groupBy("word", "code").agg(F.sum("times").alias("times")).toArrow().to_pandas()
-    frequent = found[found.word.notna()].sort_values("word")
-    kinds, once, twice = (int(found.times[found.word.isna() & (found.code == code)].sum()) for code in (-1, -2, -3))
+    blocks = learned.mapInArrow(_word_counts(bucket_count(docs)), "bucket int, terms array<binary>, times array<long>")
+    found = blocks.groupBy("bucket").applyInArrow(_vocabulary, "code long, times long")
+    found = found.groupBy("code").agg(F.sum("times").alias("times")).toArrow().to_pandas()
+    kinds, once, twice = (int(found.times[found.code == code].sum()) for code in (-1, -2, -3))
     word_discount = discount(once, twice)
-    triples = found[found.word.isna() & (found.code >= 0)]
+    triples = found[found.code >= 0]
     spelling = Spelling.fit(triples.code.to_numpy(), triples.times.to_numpy())
 
-    words = frequent.word.tolist()
-    pairs = learned.mapInArrow(_pair_counts(words), "code long, times long").groupBy("code").agg(F.sum("times").alias("times"))
-    seen = Observation()
-    pairs = pairs.observe(seen, F.count_if(F.col("times") == 1).alias("once"), F.count_if(F.col("times") == 2).alias("twice"))
-    pairs = pairs.where(F.col("times") >= LEAST_SHARE * total).toArrow().to_pandas().sort_values("code")
-    contexts = Contexts.build(words, frequent.times.to_numpy(), pairs.code.to_numpy(), pairs.times.to_numpy(), total,
-                              word_discount, discount(**seen.get))
-
     def root_weights(terms: list[bytes], counts: np.ndarray) -> np.ndarray:
         base = np.log10((counts + 0.5) / (total + 0.5 * (kinds + 1)))
         root = np.log10(np.maximum(counts - word_discount, 0.01) / max(1, total))
         new = np.flatnonzero(counts == 0)
         unseen = np.log10(word_discount * kinds / total) if total else 0.0
         root[new] = unseen + spelling.scores([terms[i] for i in new])
-        return np.stack([base, counts > 0, root])
+        return np.stack([base, counts > 0, root, np.ones(len(terms))])
 
-    sums = term_sums(rows, tokens, root_weights, ["base_score", "n_known", "root"])
-    walked = rows.mapInArrow(_walked(contexts), "doc_id long, tag int, mark boolean, n_tokens long, context double")
-    scored = per_row(walked, sums, ["base_score", "n_known", "root"], F.max("mark").alias("mark"),
-                     F.max("n_tokens").alias("n_tokens"), F.max("context").alias("context"))
-    return scored.select("doc_id", (~F.col("mark")).alias("held_out"), "n_tokens",
+    names = ["base_score", "n_known", "root", "n_tokens"]
+    sums = term_sums(rows, tokens, root_weights, names).join(pair_sums(rows, total, word_discount), ["doc_id", "tag"])
+    scored = per_row(rows, sums, [*names, "context"], F.max("mark").alias("mark"))
+    return scored.select("doc_id", (~F.col("mark")).alias("held_out"), F.round("n_tokens").cast("long").alias("n_tokens"),
                          F.round("n_known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
                          "base_score", (F.col("root") + F.col("context")).alias("score"))

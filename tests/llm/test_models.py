@@ -52,16 +52,25 @@ def test_language_model_scores(spark):
     assert language_model.score_documents(docs, F.lit(False)).count() == len(texts) + 1
 
 
-def test_root_and_state_arcs_are_distributions():
-    words, counts = [b"\n", b"a", b"b"], np.array([10.0, 30.0, 20.0])
-    codes, times = np.array([1, 4, 5]), np.array([8, 12, 15])
-    built = language_model.Contexts.build(words, counts, codes, times, 60, 0.5, 0.5)
-    root = (counts - 0.5) / 60
-    for state in range(3):
-        arcs = {c % 3: g for c, g in zip(codes, built.gains) if c // 3 == state}
-        seen = sum(root[w] * 10 ** g for w, g in arcs.items())
-        rest = 10 ** built.failure[state] * (1 - sum(root[w] for w in arcs))
-        assert math.isclose(seen + rest, 1)
+def test_root_and_state_arcs_are_distributions(spark):
+    times = {(0, 1): 8, (0, 2): 2, (1, 1): 12, (1, 2): 15, (1, 0): 3, (2, 0): 7, (2, 1): 10, (2, 2): 3, (3, 3): 1, (3, 0): 0, (0, 3): 0, (4, 0): 0}
+    pairs = spark.createDataFrame([(*pair, n) for pair, n in times.items()], "before long, word long, times long")
+    total = sum(times.values())
+    root = {w: (sum(n for (_, x), n in times.items() if x == w) - 0.5) / total for w in range(4)}
+    weight = {(r.before, r.word): r.weight for r in language_model.pair_weights(pairs, total, 0.5, 0.5).collect()}
+    assert weight.keys() == times.keys() and weight[4, 0] == 0
+    for state in (0, 3):
+        seen = [w for w in root if times.get((state, w))]
+        rest = 10 ** weight[state, 3 - state] * (1 - sum(root[w] for w in seen))
+        assert math.isclose(sum(root[w] * 10 ** weight[state, w] for w in seen) + rest, 1)
+
+
+def test_a_rare_pair_of_words_counts_in_a_large_corpus(spark):
+    filler = " ".join(["the same old words again"] * 5000)
+    texts = ["rare pair"] + [filler] * 90 + ["rare pair", "pair rare"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_model.score_documents(docs, F.col("doc_id") < 91).collect()}
+    assert got[91] > got[92] + 3
 
 
 def test_neighbours_against_all_pairs(spark):
