@@ -1,17 +1,20 @@
-"""Removal of passages that a document repeats from an earlier one, by aligning their lines.
-
-Comparing every pair of documents that share a line would grow with the square of
-a line's frequency. Instead each line points to the earliest document that holds
-it, so a document is aligned only with the first holders of its lines, and the
-work grows with the number of repeated lines.
+"""Removal of passages that a document repeats from an earlier one.
+
+A passage is a block of adjoining lines with a least number of words. Comparing documents
+pair by pair would grow with the square of a line's frequency, and comparing each with a few others
+would miss what it shares with the rest. Instead every document is covered with the shortest
+passages that start or end at each of its lines. Where such a passage starts or ends depends on its
+own lines only, so a block that two documents share is covered with the same ones in both, and
+it is enough to know the earliest document that holds each. The work grows with the number of lines.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import defaultdict
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,91 +23,56 @@ from xxhash import xxh64_intdigest
 
 from riskloom.session import staged
 
-LINE_SCHEMA = "doc_id long, tag int, hash long, pos int, once boolean, next long"
 MIN_WORDS = 25
 
 
-def line_hash(line: bytes) -> int:
-    return xxh64_intdigest(line) - (1 << 63)
-
-
 def text_lines(text: bytes) -> tuple[list[bytes], list[int]]:
     """A text's lines without outer white space, and the positions of those that aren't blank."""
     lines = [line.strip() for line in text.split(b"\n")]
     return lines, [i for i, line in enumerate(lines) if line]
 
 
-def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per line that isn't blank; ``next`` is the hash of the line after it."""
-    names = [part.split()[0] for part in LINE_SCHEMA.split(", ")]
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.bool_(), pa.int64()]
-    for batch in batches:
-        columns: list[list] = [[] for _ in names]
-        for doc_id, tag, text in zip(*(c.to_pylist() for c in batch.columns)):
-            lines, filled = text_lines(text)
-            hashes = [line_hash(lines[i]) for i in filled]
-            seen: dict[int, bool] = {}
-            for h in hashes:
-                seen[h] = h not in seen
-            n = len(filled)
-            for column, values in zip(columns, ([doc_id] * n, [tag] * n, hashes, range(n), [seen[h] for h in hashes],
-                                                hashes[1:] + [None] * (n > 0))):
-                column.extend(values)
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
-
-
-def _longest_rise(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest run of (position, other position) that rises in both, from pairs sorted by position."""
-    tops: list[int] = []
-    ends: list[int] = []
-    before: list[int | None] = []
-    for i, (_, other) in enumerate(anchors):
-        at = bisect_left(tops, other)
-        before.append(ends[at - 1] if at else None)
-        tops[at:at + 1], ends[at:at + 1] = [other], [i]
-    chain, i = [], ends[-1] if ends else None
-    while i is not None:
-        chain.append(anchors[i])
-        i = before[i]
-    return chain[::-1]
-
-
-def common_lines(matches: list[dict], hashes: list[int], words: list[int], min_words: int) -> set[int]:
-    """Positions of a document's lines that lie in blocks it shares with earlier documents.
-
-    ``matches`` holds, for lines that an earlier document has first: ``pos``, the
-    document's identity (``first``), the line's position there (``at``), whether it
-    occurs once in both (``once``), and the hash of the line after it there (``next``).
-    Lines that occur once in both are the anchors; the longest chain of anchors in
-    the same order is kept, and each grows into a block over adjoining equal lines.
+def shortest_passages(words: list[int], min_words: int) -> set[tuple[int, int]]:
+    """(start, end) of the shortest blocks of ``min_words`` words from each line on and up to each line.
+
+    ``words`` has each line's number of words, at least 1. Any block with so many words is the union of those in it.
     """
-    by_first = defaultdict(dict)
-    for m in matches:
-        by_first[m["first"]][m["pos"]] = m
-    common: set[int] = set()
-    for own in by_first.values():
-        anchors = [(pos, own[pos]["at"]) for pos in sorted(own) if own[pos]["once"]]
-        done: set[int] = set()
-        for pos, at in _longest_rise(anchors):
-            if pos in done:
-                continue
-            shift, start, end = at - pos, pos, pos + 1
-            while (m := own.get(start - 1)) and m["at"] - start + 1 == shift:
-                start -= 1
-            while end < len(hashes):
-                m, last = own.get(end), own.get(end - 1)
-                if not (m and m["at"] - end == shift or last and last["next"] == hashes[end]):
-                    break
-                end += 1
-            block = range(start, end)
-            done.update(block)
-            if sum(words[i] for i in block) >= min_words:
-                common.update(block)
-    return common
+    least, sums = max(1, min_words), [0, *accumulate(words)]
+    starting = {(i, bisect_left(sums, before + least)) for i, before in enumerate(sums)}
+    ending = {(bisect_right(sums, after - least) - 1, i) for i, after in enumerate(sums)}
+    return {(start, end) for start, end in starting | ending if start >= 0 and end < len(sums)}
+
+
+def passage_hashes(lines: list[bytes], words: list[int], min_words: int) -> dict[tuple[int, int], int]:
+    """Hash of the lines of each of the shortest passages."""
+    hashes = np.array([xxh64_intdigest(line) for line in lines], np.uint64).tobytes()
+    return {(start, end): xxh64_intdigest(hashes[8 * start:8 * end]) - (1 << 63)
+            for start, end in shortest_passages(words, min_words)}
+
+
+def _passage_rows(min_words: int):
+    """One row for each different passage of a document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text in batch.column("text").to_pylist():
+                lines, filled = text_lines(text)
+                lines = [lines[i] for i in filled]
+                found.append(list(set(passage_hashes(lines, [len(line.split()) for line in lines], min_words).values())))
+            row = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
+            hashes = pa.array([h for f in found for h in f], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(row), batch.column("tag").take(row), hashes],
+                                             ["doc_id", "tag", "hash"])
+
+    return run
 
 
 def without_repeats(text: Column, matches: Column, min_words: int) -> Column:
-    """Struct of a text (binary) without the blocks of lines that earlier documents have, and what was cut."""
+    """Struct of a text (binary) without the passages that earlier documents have, and what was cut.
+
+    ``matches`` holds the ``hash`` of each such passage and the earliest document with it (``first``).
+    """
 
     @F.pandas_udf("text string, removed_lines int, removed_words long, repeats_of array<long>")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -120,39 +88,35 @@ def _cut_text(text: bytes | None, matches, min_words: int) -> tuple[str | None,
         return text if text is None else text.decode(), 0, 0, []
     lines, filled = text_lines(text)
     words = [len(lines[i].split()) for i in filled]
-    common = common_lines(list(matches), [line_hash(lines[i]) for i in filled], words, min_words)
+    first = {m["hash"]: int(m["first"]) for m in matches}
+    passages = passage_hashes([lines[i] for i in filled], words, min_words)
+    common = {i for (start, end), h in passages.items() if h in first for i in range(start, end)}
     drop = {filled[i] for i in common}
-    if drop:
-        text = b"\n".join(line for i, line in enumerate(text.split(b"\n")) if i not in drop)
-    sources = sorted({int(m["first"]) for m in matches if m["pos"] in common})
-    return text.decode(), len(drop), sum(words[i] for i in common), sources
+    text = b"\n".join(line for i, line in enumerate(text.split(b"\n")) if i not in drop)
+    return text.decode(), len(drop), sum(words[i] for i in common), sorted(set(first.values()))
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cut from each document the blocks of lines that a document with a smaller doc_id already has.
 
     A block is cut if it has at least ``min_words`` words, so that headings and short
-    notices stay. Returns one row per row of ``docs``: doc_id, the columns named in
+    notices stay, and then wherever and however often the document has it; blank lines
+    don't count. Returns one row per row of ``docs``: doc_id, the columns named in
     ``keep``, text without the blocks, removed_lines, removed_words and repeats_of (ids of
-    the documents that have them). The first document to hold a passage keeps it. Null
-    texts stay null; rows without a doc_id have no place in the order and stay as they
-    are, and rows that share a doc_id are not compared with each other.
+    the first documents that have them or parts of them). The first document to hold a
+    passage keeps it, with all copies. Null texts stay null; rows without a doc_id have no
+    place in the order and stay as they are, and rows that share a doc_id are not compared
+    with each other.
     """
     kept = F.struct(*keep) if keep else F.lit(None)
     texts = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("tag"), F.col("text").cast("binary"),
                         kept.alias("kept"))
-    lines = texts.where("doc_id is not null and text is not null").select("doc_id", "tag", "text")
-    lines = staged(lines.mapInArrow(_line_rows, LINE_SCHEMA), "lines")
-    first = lines.groupBy("hash").agg(
-        F.min(F.struct("doc_id", "pos", "once", "next")).alias("held"), F.max("doc_id").alias("latest"))
-    first = first.where("latest > held.doc_id").select(
-        "hash", F.col("held.doc_id").alias("first"), F.col("held.pos").alias("at"),
-        F.col("held.once").alias("first_once"), F.col("held.next").alias("first_next"))
-    matches = lines.join(first, "hash").where("doc_id > first").select(
-        "doc_id", "tag", F.struct("pos", "first", "at", (F.col("once") & F.col("first_once")).alias("once"),
-                                  F.col("first_next").alias("next")).alias("match"))
+    passages = texts.where("doc_id is not null and text is not null").select("doc_id", "tag", "text")
+    passages = staged(passages.mapInArrow(_passage_rows(min_words), "doc_id long, tag int, hash long"), "passages")
+    first = passages.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("latest"))
+    matches = passages.join(first.where("latest > first").select("hash", "first"), "hash").where("doc_id > first")
     # repeated rows of one document give equal matches, which a set holds once
-    matches = matches.groupBy("doc_id", "tag").agg(F.collect_set("match").alias("matches"))
+    matches = matches.groupBy("doc_id", "tag").agg(F.collect_set(F.struct("hash", "first")).alias("matches"))
     rows = texts.join(matches, ["doc_id", "tag"], "left")
     rows = rows.withColumn("cut", without_repeats(F.col("text"), F.col("matches"), min_words))
     return rows.select("doc_id", *(F.col("kept")[name].alias(name) for name in keep), "cut.*")

@@ -84,6 +84,14 @@ def test_repeated_passages_are_cut_from_the_later_document(spark):
     assert line_dedup.drop_repeated_passages(table(spark, texts).limit(0)).count() == 0
 
 
+def test_passage_whose_lines_come_from_several_documents(spark):
+    line = [" ".join(WORDS[10 * i:10 * i + 10]) for i in range(6)]
+    texts = ["\n".join(part) for part in (line[:2], line[2:4], line, ["Title", *line, "End"])]
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_passages(table(spark, texts)).collect()}
+    assert [got[i].text for i in range(3)] == texts[:3]
+    assert got[3].text == "Title\nEnd" and got[3].removed_words == 60 and got[3].repeats_of == [2]
+
+
 def test_fingerprints_of_edited_texts(spark):
     texts = [t or "" for t in made_up_texts()]
     got = {r.doc_id: r for r in weighted_sampling.fingerprint_documents(table(spark, texts)).collect()}
