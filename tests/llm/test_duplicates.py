@@ -92,6 +92,14 @@ def test_passage_whose_lines_come_from_several_documents(spark):
     assert got[3].text == "Title\nEnd" and got[3].removed_words == 60 and got[3].repeats_of == [2]
 
 
+def test_every_copy_of_a_passage_is_cut(spark):
+    passage = "\n".join(" ".join(WORDS[i:i + 15]) for i in (0, 15))
+    texts = [f"{passage}\nbetween\n{passage}", f"one\n{passage}\ntwo\n{passage}\nthree", passage]
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_passages(table(spark, texts)).collect()}
+    assert [got[i].text for i in range(3)] == [texts[0], "one\ntwo\nthree", ""]
+    assert [got[i].removed_words for i in range(3)] == [0, 60, 30]
+
+
 def test_fingerprints_of_edited_texts(spark):
     texts = [t or "" for t in made_up_texts()]
     got = {r.doc_id: r for r in weighted_sampling.fingerprint_documents(table(spark, texts)).collect()}
