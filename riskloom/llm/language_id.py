@@ -25,6 +25,8 @@ UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 SYMBOLS = 64
 GRAMS = SYMBOLS ** 3 + SYMBOLS ** 2
+SURE_GRAMS = 10  # counted as familiar in every text, so that a few odd n-grams don't rule out a short one
+LEAST_FAMILIAR = 0.5  # of what is usual in a language
 
 
 @cache
@@ -49,12 +51,25 @@ def grams(text: str) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``weights`` has a row for each n-gram in ``known`` and a column for each language."""
+    """``weights`` has a row for each n-gram in ``known`` and a column for each language.
+
+    ``familiar`` says which of these n-grams each language's landmarks have, ``least`` the share of a
+    text's n-grams that must be among them for the text to be in that language.
+    """
 
     languages: list[str]
     known: np.ndarray
     weights: np.ndarray
     offset: np.ndarray
+    familiar: np.ndarray
+    least: np.ndarray
+
+    def fits(self, text: str) -> bool:
+        """Whether a text is in one of the languages, however many there are."""
+        seen = np.zeros(GRAMS, bool)
+        seen[grams(text)] = True
+        shared = self.familiar[seen[self.known]].sum(0)
+        return bool(((shared + SURE_GRAMS) / (np.count_nonzero(seen) + SURE_GRAMS) >= self.least).any())
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """Each language's score for each text, about 1 where it fits and -1 where not."""
@@ -96,7 +111,7 @@ def train(docs: DataFrame, rows_per_language: int = 400, landmarks_per_language:
     sets = [np.asarray(g.values, np.int64) for g in chosen.column("grams")]
     languages = sorted(set(langs))
     if not languages:
-        return LanguageModel([], np.zeros(0, np.int64), np.zeros((0, 0), np.float32), np.zeros(0))
+        return LanguageModel([], np.zeros(0, np.int64), np.zeros((0, 0), np.float32), np.zeros(0), np.zeros((0, 0), bool), np.zeros(0))
     order = sorted(range(len(sets)), key=lambda i: (langs[i], len(sets[i]), sets[i].tobytes()))
     langs, sets = langs[order], [sets[i] for i in order]
     marks = np.concatenate([np.flatnonzero(langs == x)[::max(1, int((langs == x).sum()) // landmarks_per_language)]
@@ -112,7 +127,20 @@ def train(docs: DataFrame, rows_per_language: int = 400, landmarks_per_language:
     middle, mean = mapped.mean(0), goal.mean(0)
     gram = (mapped - middle).T @ (mapped - middle) + ridge * len(sets) / len(marks) * np.eye(mapped.shape[1])
     weights = np.linalg.solve(gram, (mapped - middle).T @ (goal - mean))
-    return LanguageModel(languages, known, (base.T @ whiten @ weights).astype(np.float32), mean - middle @ weights)
+    familiar, least = zip(*(_familiar(langs == x, marks, sets) for x in languages))
+    return LanguageModel(languages, known, (base.T @ whiten @ weights).astype(np.float32), mean - middle @ weights,
+                         np.stack(familiar, 1)[known], np.array(least))
+
+
+def _familiar(own: np.ndarray, marks: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, float]:
+    """Which n-grams a language's landmarks have, and the least share of them in a text of that language.
+
+    That is a fixed part of the median over the language's texts, each held against the landmarks other than itself.
+    """
+    held = np.bincount(np.concatenate([sets[i] for i in marks if own[i]]), minlength=GRAMS)
+    landmarks = set(marks.tolist())
+    shares = [((held[sets[i]] > (i in landmarks)).sum() + SURE_GRAMS) / (len(sets[i]) + SURE_GRAMS) for i in np.flatnonzero(own)]
+    return held > 0, LEAST_FAMILIAR * float(np.median(shares))
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
@@ -135,6 +163,16 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     return predict(text)
 
 
+def in_known_language(text: Column, model: LanguageModel) -> Column:
+    """Whether a text has letters and is in one of the model's languages."""
+
+    @F.pandas_udf("boolean")
+    def fits(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(t and LETTER.search(t)) and model.fits(t) for t in texts], dtype=bool)
+
+    return fits(text)
+
+
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score): the language that scores highest for each whole text.
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from riskloom.llm import language_id, line_dedup, mixing, pieces, simhash
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
@@ -17,9 +16,7 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     Learns the languages from the documents themselves.
     """
     model = language_id.train(docs)
-    found = docs.select(*COLUMNS, language_id.language_of(F.col("text"), model).alias("found"))
-    known = (F.col("found.lang_pred") != language_id.UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).select(*COLUMNS)
+    return docs.select(*COLUMNS).where(language_id.in_known_language(F.col("text"), model))
 
 
 def cut_repeated_passages(docs: DataFrame) -> DataFrame:

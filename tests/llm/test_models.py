@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskloom.llm import language_id, language_model, mixing, neighbours, quality_rules
+from riskloom.llm import language_id, language_model, mixing, neighbours, quality_rules, stages
 
 rng = random.Random(9)
 
@@ -25,6 +25,16 @@ def test_language_of_held_out_texts(spark):
     assert language_id.identify_language(docs.limit(1), language_id.train(docs.limit(0))).first().lang_pred == "und"
 
 
+def test_texts_in_other_languages_are_left_out(spark):
+    syllables = {"aa": ["ka", "ki", "ton", "ra"], "bb": ["sch", "ein", "ung", "er"], None: ["zwy", "opl", "jmu", "vix"]}
+    rows = [(i, " ".join("".join(rng.choices(parts, k=3)) for _ in range(rng.randint(2, 40))), lang, "s", 1)
+            for i in range(60) for lang, parts in syllables.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for named in (docs, docs.where("lang is null or lang = 'aa'")):
+        kept = stages.keep_known_languages(named)
+        assert kept.where("lang is null").count() == 0 and kept.count() == named.where("lang is not null").count()
+
+
 def test_quality_of_held_out_texts(spark):
     good = [" ".join(f"w{rng.randrange(500)}" for _ in range(60)) for _ in range(150)]
     bad = [" ".join([f"W{rng.randrange(500)}"] * 60) for _ in range(150)]
