@@ -164,11 +164,11 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
 
 def in_known_language(text: Column, model: LanguageModel) -> Column:
-    """Whether a text has letters and is in one of the model's languages."""
+    """Whether a text has letters and is in one of the model's languages, or in any if the model learned none."""
 
     @F.pandas_udf("boolean")
     def fits(texts: pd.Series) -> pd.Series:
-        return pd.Series([bool(t and LETTER.search(t)) and model.fits(t) for t in texts], dtype=bool)
+        return pd.Series([bool(t and LETTER.search(t)) and (not model.languages or model.fits(t)) for t in texts], dtype=bool)
 
     return fits(text)
 

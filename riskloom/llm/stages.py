@@ -13,7 +13,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """Leave out documents without a letter, and those that fit none of the languages that ``lang`` names.
 
-    Learns the languages from the documents themselves.
+    Learns the languages from the documents themselves. If ``lang`` names none, all documents with letters stay.
     """
     model = language_id.train(docs)
     return docs.select(*COLUMNS).where(language_id.in_known_language(F.col("text"), model))

@@ -35,6 +35,12 @@ def test_texts_in_other_languages_are_left_out(spark):
         assert kept.where("lang is null").count() == 0 and kept.count() == named.where("lang is not null").count()
 
 
+def test_documents_stay_if_no_language_is_named(spark):
+    rows = [(1, "some words", None, "s", 10), (2, "12 !?", None, "s", 5), (3, None, None, "s", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert [r.doc_id for r in stages.keep_known_languages(docs).collect()] == [1]
+
+
 def test_quality_of_held_out_texts(spark):
     good = [" ".join(f"w{rng.randrange(500)}" for _ in range(60)) for _ in range(150)]
     bad = [" ".join([f"W{rng.randrange(500)}"] * 60) for _ in range(150)]
