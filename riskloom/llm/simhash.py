@@ -52,15 +52,17 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
     return int(bits.view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fp): one row per row of ``docs``; a null text counts as empty."""
+def fingerprints(docs: DataFrame, shingle: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, fp) and the columns of type long in ``keep``: one row per row of ``docs``; a null text counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((fingerprint(t or b"", shingle) for t in batch.column(1).to_pylist()), np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64)), *batch.columns[2:]],
+                                             ["doc_id", "fp", *keep])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, "doc_id long, fp long")
+    schema = ", ".join(f"{name} long" for name in ("doc_id", "fp", *keep))
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), *keep).mapInArrow(run, schema)
 
 
 def _golay_errors() -> tuple[np.ndarray, np.ndarray]:
@@ -206,11 +208,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS)
     like any other; rows without a doc_id take part, and the smallest of a group's
     other ids names it. An empty table gives an empty result.
     """
-    each = staged(fingerprints(docs, shingle), "simhash")
+    return grouped(staged(fingerprints(docs, shingle), "simhash"), max_bits).select(
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def grouped(each: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Rows of ``each`` (doc_id, fp, ...) with ``component``, which tells groups apart, and ``component_id``, the
+    smallest doc_id in the group, which groups can share if rows with one doc_id differ."""
     groups = staged(each.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash")
     reach = components(link_fingerprints(groups, max_bits)).withColumnRenamed("node", "fp")
     linked = groups.join(reach, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = linked.join(smallest, "component").select("fp", "component_id")
-    return each.join(named, "fp").select(
-        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    named = linked.join(smallest, "component").select("fp", "component", "component_id")
+    return each.join(named, "fp")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import language_id, line_dedup, mixing, pieces, simhash
+from riskloom.session import staged
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -27,11 +28,15 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """Keep the document with the smallest doc_id of each SimHash group, and rows that have no doc_id."""
-    docs = docs.select(*COLUMNS)
-    groups = simhash.near_duplicates(docs.where("doc_id is not null"))
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one row of each SimHash group, that with the smallest doc_id, and rows that have no doc_id.
+
+    Where rows with one doc_id differ, a hash of the text chooses.
+    """
+    docs = docs.select(*COLUMNS).withColumn("tag", F.xxhash64("text"))
+    each = simhash.fingerprints(docs.where("doc_id is not null"), keep=("tag",))
+    groups = simhash.grouped(staged(each, "simhash"))
+    first = groups.groupBy("component").agg(F.min(F.struct("doc_id", "tag")).alias("first")).select("first.*")
+    kept = docs.join(first, ["doc_id", "tag"], "left_semi").dropDuplicates(["doc_id", "tag"])
     return kept.unionByName(docs.where("doc_id is null")).select(*COLUMNS)
 
 

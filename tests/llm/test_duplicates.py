@@ -121,3 +121,9 @@ def test_one_document_of_each_group_stays(spark):
     kept = stages.keep_one_of_each_group(docs.unionByName(docs.where("doc_id = 2")))
     assert sorted(r.doc_id for r in kept.collect()) in ([0, 2], [0, 2, 3])
     assert kept.columns == stages.COLUMNS and kept.where(F.col("text").isNull()).count() == 0
+
+
+def test_groups_that_share_a_doc_id_each_keep_a_document(spark):
+    texts = [" ".join(WORDS[:80]), " ".join(WORDS[100:180])]
+    docs = table(spark, texts[:1]).unionByName(table(spark, texts[1:])).unionByName(table(spark, texts, first=5))
+    assert sorted((r.doc_id, r.text) for r in stages.keep_one_of_each_group(docs).collect()) == [(0, t) for t in texts]
