@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import (language_id, language_model, line_dedup, mixing, neighbours, pieces, quality_rules, simhash,
-                          token_counts, weighted_sampling)
+from riskloom.llm import (language_id, language_model, lexical_search, line_dedup, mixing, neighbours, pieces,
+                          quality_rules, simhash, token_counts, token_files, weighted_sampling)
+from riskloom.session import run_folder
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +81,15 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return neighbours.nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of every document to packed files, and say what the files hold of each."""
+    path = run_folder(spark, "token-files") + "/ids"
+    token_files.write_ids(_documents(spark, folder), tokenizer_file("word_bpe_49k.json"), path, end_id=2)
+    return token_files.read_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def documents_of_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return lexical_search.rank_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
