@@ -10,20 +10,20 @@ them into cells, one task each, and a word visits the cells its search reaches.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import by_bytes
 from riskloom.session import staged
 
-WORD = regex.compile("[a-zÀ-ÿ]+")
+WORD = re.compile("[a-zÀ-ÿ]+")
 COUNTED_WORDS = 200_000
 CELL_WORDS = 20_000
 SAMPLED_WORDS = 50_000
@@ -106,32 +106,33 @@ def letters_of(words: list[bytes]) -> np.ndarray:
 
 
 def one_edit(shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
-    """Whether words (rows of letters) are one edit apart; the second ones have as many letters, or one more."""
-    length = shorter.shape[1]
-    if longer.shape[1] == length:
-        return (shorter != longer).sum(1) == 1
-    same_start = np.logical_and.accumulate(shorter == longer[:, :-1], axis=1).sum(1)
-    same_end = np.logical_and.accumulate((shorter == longer[:, 1:])[:, ::-1], axis=1).sum(1)
-    return same_start + same_end >= length
+    """Whether words are one edit apart. Their letters lie along the last axis; the second ones have as many, or one more."""
+    letters, replaced = shorter.shape[-1], shorter.shape[-1] == longer.shape[-1]
+    # over the letters read so far: whether there was no edit yet, or one
+    same, edited = np.array(True), np.array(False)
+    for k in range(letters):
+        alike = shorter[..., k] == longer[..., k]
+        if replaced:
+            edited = edited & alike | same & ~alike
+        else:
+            edited = (edited | same) & (shorter[..., k] == longer[..., k + 1])
+        same = same & alike
+    return edited if replaced else edited | same
 
 
 def near_words(words: list[bytes], others: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places of ``words`` and ``others`` that are one edit apart; each list has words of one length, the second
     the same length or one more."""
     letters, table = (np.frombuffer(b"".join(x), np.uint8).reshape(len(x), -1) for x in (words, others))
-    points, queries = letters_of(others), letters_of(words)
-    tree = LetterTree(points, LEAF)
+    tree = LetterTree(letters_of(others), LEAF)
     radius = 2 if letters.shape[1] == table.shape[1] else 1
-    for leaf, asked in tree.search(queries, radius):
+    for leaf, asked in tree.search(letters_of(words), radius):
         own = tree.leaves[leaf]
-        step = max(1, CHUNK // (len(own) * 90))
+        step = max(1, CHUNK // table[own].size)
         for start in range(0, len(asked), step):
             part = asked[start:start + step]
-            far = np.abs(queries[part][:, None] - points[own][None]).sum(2)
-            a, b = np.nonzero(far <= radius)
-            a, b = part[a], own[b]
-            edited = one_edit(letters[a], table[b])
-            yield a[edited], b[edited]
+            a, b = np.nonzero(one_edit(letters[part][:, None], table[own][None]))
+            yield part[a], own[b]
 
 
 def _cells(trees: dict[int, LetterTree]):
