@@ -35,6 +35,12 @@ def labelled_records(raw: DataFrame, key: str = "record_id") -> DataFrame:
     )
 
 
+def first_records(raw: DataFrame, columns: list[str], key: str = "record_id") -> DataFrame:
+    """row_id, startup_name, label and raw ``columns`` of the records that make up the model-ready table."""
+    labelled = labelled_records(raw, key).select("row_id", "_name", F.col("_label").cast("int").alias("label"), *columns)
+    return keep_first(labelled, key="_name", order="row_id").withColumnRenamed("_name", "startup_name")
+
+
 def stage_masked_flag(labelled: DataFrame) -> DataFrame:
     """A one-row frame: does any labelled record hold an outcome word as its stage."""
     stage_src = alias_sources(labelled.columns)["stage"]

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.columns import CATEGORICAL, LABEL, NUMERIC, PREVIEW, TEXT, WATCHLIST
+from riskloom.columns import (CATEGORICAL, LABEL, NUMERIC, PARSED_NUMERIC, PREVIEW, STRING_COLUMNS, TEXT,
+                              WATCHLIST)
+from riskloom.operators.association import word_associations
+from riskloom.operators.conform import conform_companies
 from riskloom.operators.labels import audit_text_leakage as audit
 from riskloom.operators.profile import health_report, numeric_profile, profile, require_label
-from riskloom.plans.company_jobs import MODEL_READY_SQL, model_ready_table
+from riskloom.operators.summaries import load_history, store_summaries
+from riskloom.plans.company_jobs import MODEL_READY_SQL, model_ready_table, raw_companies
+from riskloom.plans.prepare import first_records
 from riskloom.session import run_folder
 
 
@@ -50,6 +55,20 @@ def failure_rate_by_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
     ).withColumn("failure_rate", F.col("failures") / F.col("rows"))
 
 
+def find_leaky_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which words of the raw descriptions go with the outcome more than chance explains."""
+    companies = first_records(raw_companies(spark, sf_dir), ["description"])
+    return word_associations(companies.select("label", F.col("description").alias("text")))
+
+
+def load_health_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How filled, varied and large each column is in each load and in all loads up to it, from stored summaries."""
+    records = conform_companies(raw_companies(spark, sf_dir), keep=["source_file", "loaded_at"])
+    path = run_folder(spark, "load_health_history") + "/summaries"
+    store_summaries(records, path, list(PARSED_NUMERIC), STRING_COLUMNS)
+    return load_history(spark.read.parquet(path))
+
+
 def feature_health_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Profile every column; the table is written under the run folder and returned read back."""
     report = health_report(model_ready_table(spark, sf_dir))
