@@ -15,12 +15,13 @@ from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskloom.llm.batches import by_bytes
+from riskloom.llm.batches import SLICE_BYTES, by_bytes
 from riskloom.llm.terms import numbering
 from riskloom.llm.word_packing import pack, unpack
 
@@ -61,10 +62,12 @@ class ChunkEncoder:
         self.ids, self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _ids(self, word: str) -> tuple[int, ...]:
-        if word.isalpha() and max(word) <= LAST_LETTER:
+        if word.isalpha() and (word.isascii() or max(word) <= LAST_LETTER):
             # what the tokenizer's normaliser and splitter would hand to its model
-            plain = word.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
-            return tuple(t.id for t in self.model.tokenize(plain))
+            plain = word.lower()
+            if not plain.isascii():
+                plain = plain.encode().decode("latin-1").translate(BYTE_LETTERS)
+            return tuple([t.id for t in self.model.tokenize(plain)])
         return tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def _learn(self, chunks: list[str]) -> None:
@@ -86,16 +89,17 @@ class ChunkEncoder:
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.int64, lengths.sum()))
         self.kept += 2 * sum(map(len, chunks)) + 16 * int(lengths.sum())
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and how many each text has."""
         if len(self.numbers) > KEPT_CHUNKS or self.kept > KEPT_BYTES:
             self.forget()
         known = len(self.numbers)
-        chunks = [text.split() for text in texts]
-        ends = np.cumsum([len(text) for text in chunks], dtype=np.int64)
-        number = self.numbers.__getitem__
-        codes = np.fromiter(map(number, chain.from_iterable(chunks)), np.int64)
-        self._learn([c.decode(errors="replace") for c in islice(self.numbers, known, None)])
+        chunks = pc.ascii_split_whitespace(texts)
+        ends = np.cumsum(pc.list_value_length(chunks).to_numpy(), dtype=np.int64)
+        distinct = chunks.flatten().dictionary_encode()
+        numbers = np.array([self.numbers[c] for c in distinct.dictionary.to_pylist()], np.int64)
+        self._learn(list(islice(self.numbers, known, None)))
+        codes = numbers[distinct.indices.to_numpy()]
         each = self.lengths[codes]
         return self.ids[spans(self.starts[codes], each)], np.diff(np.append(0, np.cumsum(each))[ends], prepend=0)
 
@@ -113,8 +117,8 @@ def _with_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> tuple[np.nda
 def _blocks(definition: str, end_id: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, file, before = kept_encoder(definition), TaskContext.get().partitionId(), 0
-        for batch in by_bytes(batches):
-            ids, lengths = encoder.encode(batch.column("text").to_pylist())
+        for batch in by_bytes(batches, most=2 * SLICE_BYTES):
+            ids, lengths = encoder.encode(batch.column("text"))
             if end_id is not None:
                 ids, lengths = _with_end(ids, lengths, end_id)
             words, word_ends = pack(ids, np.cumsum(lengths))
@@ -136,7 +140,7 @@ def write_ids(docs: DataFrame, tokenizer_file: str, path: str, end_id: int | Non
         definition = file.read()
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("tag"),
-                        text.cast("binary").alias("text"))
+                        text.alias("text"))
     ordered = keyed.repartitionByRange("doc_id", "tag").sortWithinPartitions("doc_id", "tag")
     blocks = ordered.select("doc_id", "text").mapInArrow(_blocks(definition, end_id), BLOCK_COLUMNS)
     blocks.write.option("compression", "none").parquet(path)

@@ -23,12 +23,14 @@ def pack(numbers: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     n = len(numbers)
     stop = np.repeat(ends, np.diff(ends, prepend=0))
     selector = np.zeros(n, np.uint8)
-    # where a narrower selector fits, the wider ones do too
     fits = at = np.arange(n)
+    largest = numbers.max(initial=0)
+    # where a narrower selector fits, the wider ones do too
     for s in range(len(COUNTS) - 1, 0, -1):
-        too_wide = np.zeros(n + 1, np.int64)
-        np.cumsum(numbers >= np.uint64(1 << PAYLOAD // int(COUNTS[s])), out=too_wide[1:])
-        fits = fits[too_wide[np.minimum(fits + COUNTS[s], stop[fits])] == too_wide[fits]]
+        limit = np.uint64(1 << PAYLOAD // int(COUNTS[s]))
+        for k in range(COUNTS[s]) if largest >= limit else ():
+            later = fits + k
+            fits = fits[(numbers[np.minimum(later, n - 1)] < limit) | (later >= stop[fits])]
         selector[fits] = s
     following = np.minimum(at + np.maximum(COUNTS[selector], 1), stop).tolist()
     starts, position = [], 0
