@@ -10,7 +10,6 @@ language, so texts are scored by a matrix product per batch.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -22,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 SYMBOLS = 64
 GRAMS = SYMBOLS ** 3 + SYMBOLS ** 2
+PART = 1 << 18
 SURE_GRAMS = 10  # counted as familiar in every text, so that a few odd n-grams don't rule out a short one
 LEAST_FAMILIAR = 0.5  # of what is usual in a language
 
@@ -40,13 +39,26 @@ def _symbol_table() -> np.ndarray:
 
 
 def grams(text: str) -> np.ndarray:
-    """Codes of the n-grams of two and three symbols in a text, with repeats."""
-    points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    symbols = np.zeros(len(points) + 2, np.int32)
-    symbols[1:-1] = _symbol_table()[points]
+    """Codes of the different n-grams of two and three symbols in a text, in order.
+
+    A long text is worked through part by part, so it takes little more memory than its symbols.
+    """
+    text = text.lower()
+    parts = [_symbol_table()[np.frombuffer(text[i:i + PART].encode("utf-32-le", "replace"), np.uint32)]
+             for i in range(0, len(text), PART)]
+    symbols = np.concatenate([[0], *parts, [0]]).astype(np.uint8)
     symbols = symbols[np.r_[True, (symbols[1:] != 0) | (symbols[:-1] != 0)]]  # one word end between words
-    pairs = symbols[:-1] * SYMBOLS + symbols[1:]
-    return np.concatenate([pairs[:-1] * SYMBOLS + symbols[2:], pairs + SYMBOLS ** 3])
+    seen = np.zeros(GRAMS, bool)
+    for i in range(0, len(symbols) - 1, PART):
+        part = symbols[i:i + PART + 2].astype(np.int32)
+        pairs = part[:-1] * SYMBOLS + part[1:]
+        seen[pairs[:-1] * SYMBOLS + part[2:]] = True
+        seen[pairs + SYMBOLS ** 3] = True
+    return np.flatnonzero(seen)
+
+
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
 
 
 @dataclass
@@ -66,10 +78,11 @@ class LanguageModel:
 
     def fits(self, text: str) -> bool:
         """Whether a text is in one of the languages, however many there are."""
+        codes = grams(text)
         seen = np.zeros(GRAMS, bool)
-        seen[grams(text)] = True
+        seen[codes] = True
         shared = self.familiar[seen[self.known]].sum(0)
-        return bool(((shared + SURE_GRAMS) / (np.count_nonzero(seen) + SURE_GRAMS) >= self.least).any())
+        return bool(((shared + SURE_GRAMS) / (len(codes) + SURE_GRAMS) >= self.least).any())
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """Each language's score for each text, about 1 where it fits and -1 where not."""
@@ -78,7 +91,7 @@ class LanguageModel:
         for i, text in enumerate(texts):
             codes = grams(text)
             seen[codes] = True
-            rows[i] = seen[self.known] / np.sqrt(max(1, np.count_nonzero(seen)))
+            rows[i] = seen[self.known] / np.sqrt(max(1, len(codes)))
             seen[codes] = False
         return rows @ self.weights + self.offset
 
@@ -103,7 +116,7 @@ def train(docs: DataFrame, rows_per_language: int = 400, landmarks_per_language:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(grams(t)).tolist() for t in batch.column(1).to_pylist()]
+            found = [grams(t).tolist() for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["lang", "grams"])
 
     chosen = sample_per_language(docs, rows_per_language).mapInArrow(run, "lang string, grams array<int>").toArrow()
@@ -152,7 +165,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
             found = np.full(len(batch), UNKNOWN, object)
             score = np.zeros(len(batch))
             texts = batch.to_numpy()
-            written = np.array([i for i, t in enumerate(texts) if model.languages and t and LETTER.search(t)], int)
+            written = np.array([i for i, t in enumerate(texts) if model.languages and has_letter(t)], int)
             for rows in np.split(written, range(256, len(written), 256)):
                 if len(rows):
                     scores = model.scores(texts[rows])
@@ -168,7 +181,7 @@ def in_known_language(text: Column, model: LanguageModel) -> Column:
 
     @F.pandas_udf("boolean")
     def fits(texts: pd.Series) -> pd.Series:
-        return pd.Series([bool(t and LETTER.search(t)) and (not model.languages or model.fits(t)) for t in texts], dtype=bool)
+        return pd.Series([has_letter(t) and (not model.languages or model.fits(t)) for t in texts], dtype=bool)
 
     return fits(text)
 

@@ -84,7 +84,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("place", F.coalesce("doc_id", F.lit(-(1 << 63)))).withColumn("tie", F.xxhash64("text"))
     rows = rows.withColumn("at", F.col("place").cast("double"))
-    borders = rows.approxQuantile("at", [i / parts for i in range(1, parts)], 1 / (4 * parts))
+    # an empty table has no quantiles, and any border cuts it
+    borders = rows.approxQuantile("at", [i / parts for i in range(1, parts)], 1 / (4 * parts)) or [0.0]
     cut = Bucketizer(splits=[-math.inf, *sorted(set(borders)), math.inf], inputCol="at", outputCol="part")
     rows = cut.transform(rows).drop("at")
     heads = rows.groupBy("part").agg(F.max(F.struct("place", "tie")).alias("head"))

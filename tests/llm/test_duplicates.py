@@ -115,6 +115,10 @@ def test_fingerprints_of_edited_texts(spark):
     assert got[0].fingerprint == got[len(texts) - 1].fingerprint
 
 
+def test_an_empty_table_has_no_fingerprints(spark):
+    assert weighted_sampling.fingerprint_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_one_document_of_each_group_stays(spark):
     long = " ".join(WORDS[:80])
     docs = table(spark, [long, long, " ".join(WORDS[100:180]), long + " end"])

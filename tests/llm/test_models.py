@@ -20,11 +20,18 @@ def test_language_of_held_out_texts(spark):
     model = language_id.train(docs.where("doc_id % 2 = 0"))
     found = docs.where("doc_id % 2 = 1").select("lang", language_id.language_of(F.col("text"), model).alias("f"))
     assert found.where("lang = f.lang_pred").count() >= 0.98 * found.count()
-    odd = spark.createDataFrame([(1, None), (2, "12 !?"), (3, "")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, "12 !?"), (3, ""), (4, "½ 12 ²①")], "doc_id long, text string")
     assert {tuple(r)[1:] for r in language_id.identify_language(odd, model).collect()} == {("und", 0.0)}
     assert language_id.identify_language(docs.limit(1), language_id.train(docs.limit(0))).first().lang_pred == "und"
 
 
+def test_parts_of_a_long_text_have_its_ngrams(monkeypatch):
+    text = "Some words, é 12  and ΣΟΣ " * 50 + "end"
+    whole = language_id.grams(text)
+    monkeypatch.setattr(language_id, "PART", 7)
+    assert language_id.grams(text).tolist() == whole.tolist() and len(language_id.grams("")) == 0
+
+
 def test_texts_in_other_languages_are_left_out(spark):
     syllables = {"aa": ["ka", "ki", "ton", "ra"], "bb": ["sch", "ein", "ung", "er"], None: ["zwy", "opl", "jmu", "vix"]}
     rows = [(i, " ".join("".join(rng.choices(parts, k=3)) for _ in range(rng.randint(2, 40))), lang, "s", 1)
