@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.columns import NUMERIC
+from riskloom.columns import CATEGORICAL, LABEL, NUMERIC
 from riskloom.functions import rules
 from riskloom.operators import evaluate
 from riskloom.operators.model import LinearModel, score
+from riskloom.operators.segments import blind_spots
 from riskloom.operators.vectors import attach_vectors
 from riskloom.plans.company_jobs import MODEL_READY_SQL, model_ready_table
 from riskloom.session import run_folder, staged
@@ -104,6 +105,13 @@ def band_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.avg(F.col("failed_within_24_months").cast("double")).alias("failure_rate"))
 
 
+def find_model_blind_spots(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Kinds of company where the baseline's probabilities miss the failures by more than chance explains."""
+    scored = scored_baseline(spark, sf_dir).select(*CATEGORICAL, F.col("failure_probability").alias("probability"),
+                                                   F.col(LABEL).alias("label"))
+    return blind_spots(scored, CATEGORICAL)
+
+
 def _labelled_scores(spark, sf_dir, embedding=False):
     scored = scored_embedding(spark, sf_dir) if embedding else scored_baseline(spark, sf_dir)
     return scored.select(F.col("failed_within_24_months").alias("label"), "failure_probability", "predicted_label")

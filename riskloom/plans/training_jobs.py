@@ -14,7 +14,8 @@ from riskloom.columns import CATEGORICAL, FUNDING, LABEL, OPERATING
 from riskloom.operators import evaluate
 from riskloom.operators import preprocess as pp
 from riskloom.operators.model import score
-from riskloom.operators.split import stratified_folds
+from riskloom.operators.external import name_key
+from riskloom.operators.split import grouped_split, stratified_folds
 from riskloom.operators.split import stratified_split as split_rows
 from riskloom.operators.train import coefficient_table, fit_logistic, load_model, save_model
 from riskloom.operators.vectors import attach_vectors
@@ -48,6 +49,13 @@ def stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     return split_rows(mr, "label")
 
 
+def split_related_companies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train and test companies, with all spellings of a name that differ in case or white space on one side."""
+    companies = model_ready_table(spark, sf_dir).select("row_id", name_key("startup_name").alias("group_key"),
+                                                        F.col(LABEL).alias("label"))
+    return grouped_split(staged(companies, "split_related_companies"), "label", "group_key")
+
+
 def _stat_rows(spark, rows, schema):
     return spark.createDataFrame(rows, schema)
 
