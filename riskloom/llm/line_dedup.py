@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from riskloom.llm.batches import by_bytes, tidy
 from riskloom.session import staged
 
 MIN_WORDS = 25
@@ -54,7 +55,7 @@ def _passage_rows(min_words: int):
     """One row for each different passage of a document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_bytes(batches):
             found = []
             for text in batch.column("text").to_pylist():
                 lines, filled = text_lines(text)
@@ -65,7 +66,7 @@ def _passage_rows(min_words: int):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(row), batch.column("tag").take(row), hashes],
                                              ["doc_id", "tag", "hash"])
 
-    return run
+    return tidy(run)
 
 
 def without_repeats(text: Column, matches: Column, min_words: int) -> Column:

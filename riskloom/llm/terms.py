@@ -19,7 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_TERMS = 3_000_000
+from riskloom.llm.batches import by_bytes, give_back_memory, tidy
+
+BLOCK_TERMS = 1_500_000
 POSTINGS = ("bucket int, terms array<binary>, ends array<int>, docs array<int>, times array<int>, "
             "doc_ids array<long>, tags array<int>, marks array<boolean>")
 ARROW = pa.schema([("bucket", pa.int32()), ("terms", pa.list_(pa.binary())), ("ends", pa.list_(pa.int32())),
@@ -60,7 +62,7 @@ def _block_rows(numbers: dict[bytes, int], flat: array, lengths: list[int], keys
 def _postings(split: Callable[[bytes], Iterable[bytes]], buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, flat, lengths, keys = numbering(), array("i"), [], []
-        for batch in batches:
+        for batch in by_bytes(batches):
             for doc_id, tag, mark, text in zip(*(c.to_pylist() for c in batch.columns)):
                 before = len(flat)
                 flat.extend(map(numbers.__getitem__, split(text)))
@@ -72,7 +74,7 @@ def _postings(split: Callable[[bytes], Iterable[bytes]], buckets: int):
         if len(flat):
             yield from _block_rows(numbers, flat, lengths, keys, buckets)
 
-    return run
+    return tidy(run)
 
 
 def _sums(value_of: Callable[[list[bytes], np.ndarray], np.ndarray], names: list[str]):
@@ -94,6 +96,8 @@ def _sums(value_of: Callable[[list[bytes], np.ndarray], np.ndarray], names: list
             docs, times = of["docs"].to_numpy(), of["times"].to_numpy()
             sums = [np.bincount(docs, times * value[term], len(of["doc_ids"])) for value in values]
             found.append(pa.table([of["doc_ids"], of["tags"], *map(pa.array, sums)], ["doc_id", "tag", *names]))
+        del parts, numbers, values
+        give_back_memory()
         return pa.concat_tables(found)
 
     return run
