@@ -25,7 +25,7 @@ from riskloom.llm.batches import SLICE_BYTES, by_bytes
 from riskloom.llm.terms import numbering
 from riskloom.llm.word_packing import pack, unpack
 
-KEPT_CHUNKS = 600_000
+KEPT_CHUNKS = 900_000
 KEPT_BYTES = 96 << 20
 LAST_LETTER = "\xff"
 # byte-level tokenizers write a byte as the character of that number, but those without a glyph from 256 on
