@@ -25,7 +25,7 @@ from riskloom.llm.batches import SLICE_BYTES, by_bytes
 from riskloom.llm.terms import numbering
 from riskloom.llm.word_packing import pack, unpack
 
-KEPT_CHUNKS = 900_000
+KEPT_CHUNKS = 600_000
 KEPT_BYTES = 96 << 20
 LAST_LETTER = "\xff"
 # byte-level tokenizers write a byte as the character of that number, but those without a glyph from 256 on
@@ -97,7 +97,7 @@ class ChunkEncoder:
         chunks = pc.ascii_split_whitespace(texts)
         ends = np.cumsum(pc.list_value_length(chunks).to_numpy(), dtype=np.int64)
         distinct = chunks.flatten().dictionary_encode()
-        numbers = np.array([self.numbers[c] for c in distinct.dictionary.to_pylist()], np.int64)
+        numbers = np.fromiter(map(self.numbers.__getitem__, distinct.dictionary.to_pylist()), np.int64)
         self._learn(list(islice(self.numbers, known, None)))
         codes = numbers[distinct.indices.to_numpy()]
         each = self.lengths[codes]

@@ -19,18 +19,17 @@ def pack(numbers: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
     ``ends`` holds the position after the last number of every sequence; empty sequences take no word.
     """
-    numbers = numbers.astype(np.uint64)
     n = len(numbers)
+    numbers = np.append(numbers.astype(np.uint64), np.zeros(PAYLOAD, np.uint64))
     stop = np.repeat(ends, np.diff(ends, prepend=0))
     selector = np.zeros(n, np.uint8)
     fits = at = np.arange(n)
-    largest = numbers.max(initial=0)
-    # where a narrower selector fits, the wider ones do too
+    largest = numbers.max()
+    # where a narrower selector fits, the wider ones do too; the next sequence may narrow the choice, but takes no part
     for s in range(len(COUNTS) - 1, 0, -1):
         limit = np.uint64(1 << PAYLOAD // int(COUNTS[s]))
         for k in range(COUNTS[s]) if largest >= limit else ():
-            later = fits + k
-            fits = fits[(numbers[np.minimum(later, n - 1)] < limit) | (later >= stop[fits])]
+            fits = fits[numbers[fits + k] < limit]
         selector[fits] = s
     following = np.minimum(at + np.maximum(COUNTS[selector], 1), stop).tolist()
     starts, position = [], 0
@@ -44,10 +43,14 @@ def pack(numbers: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     words[place[selector == 0]] = numbers[starts[selector == 0]]
     for s in np.unique(selector[selector > 0]):
         first = starts[selector == s]
-        word = np.full(len(first), int(s) << PAYLOAD, np.uint64)
+        width = PAYLOAD // int(COUNTS[s])
+        word = np.zeros(len(first), np.uint64)
         for k in range(COUNTS[s]):
-            own = first + k < stop[first]
-            word[own] |= numbers[first[own] + k] << np.uint64(k * (PAYLOAD // COUNTS[s]))
+            word |= numbers[first + k] << np.uint64(k * width)
+        held = stop[first] - first
+        short = held < COUNTS[s]
+        word[short] &= (np.uint64(1) << (held[short] * width).astype(np.uint64)) - np.uint64(1)
+        word |= np.uint64(int(s) << PAYLOAD)
         words[place[selector == s]] = word
     return words, np.append(0, place + 1)[np.searchsorted(starts, ends)]
 
