@@ -47,15 +47,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="riskloom-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
+    # the setting itself cannot change in a running session; later calls find the folder here
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     path = f"{checkpoint_root(spark)}/riskloom/{name}/{uuid.uuid4().hex}"
-    if "://" not in path:
+    if path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
 
