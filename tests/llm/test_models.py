@@ -42,6 +42,21 @@ def test_texts_in_other_languages_are_left_out(spark):
         assert kept.where("lang is null").count() == 0 and kept.count() == named.where("lang is not null").count()
 
 
+def test_found_languages_decide_the_mix(spark):
+    # made-up texts; some are filed under the other language or under none
+    syllables = {"aa": ["ka", "ki", "ton", "ra"], "bb": ["sch", "ein", "ung", "er"]}
+    rows = [(i, " ".join("".join(rng.choices(parts, k=3)) for _ in range(30)), lang, "st"[i % 4 == 0])
+            for i in range(400) for lang, parts in syllables.items()]
+    right = {text: lang for _, text, lang, _ in rows}
+    filed = [(i, text, {0: None, 1: "bb"}.get(i % 20, lang), source, len(text)) for i, text, lang, source in rows]
+    docs = spark.createDataFrame(filed, "doc_id long, text string, lang string, source string, n_chars long")
+    known = stages.keep_known_languages(docs)
+    assert all(r.lang == right[r.text] for r in known.collect()) and known.count() == len(rows)
+    taken = Counter((r.lang, r.source) for r in stages.mix_sources(known).collect())
+    for lang in syllables:  # the second source weighs twice as much as the first in each language
+        assert math.isclose(taken[lang, "t"], 2 * taken[lang, "s"], rel_tol=0.05)
+
+
 def test_documents_stay_if_no_language_is_named(spark):
     rows = [(1, "some words", None, "s", 10), (2, "12 !?", None, "s", 5), (3, None, None, "s", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
