@@ -5,6 +5,7 @@ import random
 import sentencepiece
 from tokenizers import Tokenizer
 
+from riskloom.llm import token_counts
 from riskloom.llm.jobs import tokenizer_file
 from riskloom.llm.pieces import PieceTransducer, encode_documents
 from riskloom.llm.token_counts import count_tokens
@@ -28,6 +29,22 @@ def test_token_counts_equal_the_tokenizer(spark):
             for r in docs(spark).collect()]
     got = [(r.doc_id, r.n_bytes, r.n_tokens) for r in count_tokens(docs(spark), path, 512).collect()]
     assert sorted(map(str, got)) == sorted(map(str, want))
+    assert count_tokens(docs(spark).limit(0), path, 512).count() == 0
+
+
+def test_texts_are_counted_where_they_are_read(spark, capsys):
+    count_tokens(docs(spark), tokenizer_file("byte_bpe_50k.json"), 512).explain()
+    assert "MapInArrow" in (plan := capsys.readouterr().out) and "Exchange" not in plan
+
+
+def test_counts_stay_right_when_terms_are_forgotten(monkeypatch):
+    monkeypatch.setattr(token_counts, "KEPT_TERMS", 50)
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        counter = token_counts.PieceCounter(file.read())
+    texts = [t or "" for t in TEXTS]
+    parts = [counter.count(texts[i:i + 7]).tolist() for i in range(0, len(texts), 7)]
+    assert sum(parts, []) == [len(counter.tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert len(counter.numbers) < 1000
 
 
 def test_pieces_equal_the_library_and_decode(spark):
