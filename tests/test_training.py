@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -166,3 +167,19 @@ def test_sample_is_seeded_and_positions_clamp(spark):
     first = min(r["row_id"] for r in rows)
     last = max(r["row_id"] for r in rows)
     assert explain_jobs.sampled_row(a, -5) == first and explain_jobs.sampled_row(a, 10**6) == last
+
+
+def test_plans_of_many_levels_stay_small(spark):
+    from riskloom.operators.preprocess import assemble
+
+    levels = 3000
+    df = spark.range(2 * levels).select("id", F.nullif(F.concat(F.lit("é"), F.col("id") % levels), F.lit("é7")).alias("c"))
+    pre = fit_preprocessor(df, "m", ["id"], ["c"])
+    pre.params = [replace(p, weight=float(p.param_id) * (p.block == "cat")) for p in pre.params]
+    got = df.select("id", "c", assemble(pre).alias("f"))
+    assert "CASE WHEN" not in got._jdf.queryExecution().analyzed().toString()
+    places = {p.category: i for i, p in enumerate(pre.terms)}
+    for r in got.where("id % 500 = 0 or c is null").collect():
+        assert len(r.f) == levels and r.f.index(1.0) == places[r.c or pre.terms[1].fill_text] and sum(r.f[1:]) == 1
+    margins = {r.c: r.margin for r in score(df.where("c is not null"), pre).collect()}
+    assert margins == {c: float(i) for c, i in places.items() if c is not None}
