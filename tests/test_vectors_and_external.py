@@ -31,6 +31,15 @@ def test_word_encoder(spark):
         WordEncoder.from_table(words, "y")
 
 
+def test_texts_are_encoded_where_they_are(spark, capsys):
+    words = spark.createDataFrame([("solar", [3.0, None]), ("solar", [0.0, 4.0]), (None, [1.0, 1.0])], "token string, vector array<float>")
+    texts = spark.range(3).select("id", F.lit("Solar one").alias("t"))
+    encoded = WordEncoder("w", words, 2).encode(texts, "t", "id")
+    assert [[round(x, 6) for x in r["vector"]] for r in encoded.collect()] == [[0.6, 0.8]] * 3
+    encoded.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_merge_priority_and_enrich(spark):
     # Records made up for the test.
     ext = spark.createDataFrame([
