@@ -145,3 +145,26 @@ def test_curve_equals_the_minimax_solution(spark):
         want = None if p is None else best[max([x for x in points if x <= p], default=points[0])]
         assert calibrated == (want if want is None else pytest.approx(want))
     assert fit_curve(spark.createDataFrame([], "probability double, label int")).count() == 0
+
+
+def test_alike_names_of_any_length(spark):
+    # made-up names, many of them one letter apart
+    rng = random.Random(5)
+    names = {"a a", "a a a", "aaaa", "aaaaa"}
+    for length in [*range(2, 12), 30, 38, 41, 45, 60, 98, 102, 130] * 3:
+        name = "".join(rng.choices("abcdefghij", k=length))
+        names |= {name, name[:length // 2] + name[length // 2 + 1:], name + "k", "z" + name[1:]}
+
+    def pieces(name):
+        return {f" {name} "[i:i + 3] for i in range(len(name))}
+
+    want = {(a, b) for a in names for b in names
+            if a < b and len(pieces(a) & pieces(b)) >= 0.7 * len(pieces(a) | pieces(b)) - 1e-9}
+    got = [tuple(r) for r in matching.alike_names(spark.createDataFrame([(n,) for n in names], "name string")).collect()]
+    assert len(want) > 60 and sorted(got) == sorted(want)
+
+
+def test_names_that_share_two_rare_pieces_are_not_compared(spark):
+    ranked = spark.createDataFrame([(20, [1, 2, *range(x, x + 18)]) for x in (100, 200)], "size int, pieces array<bigint>")
+    one, other = ({k["key"] for k in r[0]} for r in ranked.select(matching._keys(0.7)).collect())
+    assert one and not one & other
