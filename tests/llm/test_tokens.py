@@ -1,13 +1,14 @@
 """Token counts and piece encoding against the tokenizers' own libraries, on made-up texts."""
 
 import random
+from sys import getsizeof
 
 import sentencepiece
 from tokenizers import Tokenizer
 
 from riskloom.llm import token_counts
 from riskloom.llm.jobs import tokenizer_file
-from riskloom.llm.pieces import PieceTransducer, encode_documents
+from riskloom.llm.pieces import PieceTransducer, _Paths, encode_documents
 from riskloom.llm.token_counts import count_tokens
 
 rng = random.Random(4)
@@ -56,3 +57,10 @@ def test_pieces_equal_the_library_and_decode(spark):
     assert sorted(str((r.doc_id, r.token_ids)) for r in rows) == sorted(map(str, want))
     assert all(transducer.decode(ids) == library.decode(ids) for _, ids in want)
     assert all(r.round_trip == ("▁" not in (TEXTS[r.doc_id] or "")) for r in rows if r.doc_id is not None)
+
+
+def test_paths_of_words_take_little_memory():
+    transducer = PieceTransducer.load(tokenizer_file("piece_bpe_32k.model"))
+    known = _Paths(transducer)
+    transducer.encode("plain words of a text", known)
+    assert len(known) == 5 and all(getsizeof(word) + getsizeof(path) < 120 for word, path in known.items())
